@@ -119,18 +119,22 @@ class _PreprocessorParams(Params):
     missing = Param(Params._dummy(), "missing",
                     "'error' raises on an absent feature column; 'zero' gives 0 after scaling",
                     typeConverter=TypeConverters.toString)
+    outputSuffix = Param(Params._dummy(), "outputSuffix",
+                         "suffix of the output columns; empty replaces the features in place",
+                         typeConverter=TypeConverters.toString)
 
     def __init__(self):
         super().__init__()
         self._setDefault(featureCols=list(schema.FEATURES), categoricalCols=list(schema.CATEGORICAL),
-                         medianMethod="exact", missing="error")
+                         medianMethod="exact", missing="error", outputSuffix="")
 
 
 class FeaturePreprocessor(Estimator, _PreprocessorParams, DefaultParamsReadable, DefaultParamsWritable):
     """Estimator of the preprocessing state (vocabularies, medians, means, scales)."""
 
     @keyword_only
-    def __init__(self, *, featureCols=None, categoricalCols=None, medianMethod=None, missing=None):
+    def __init__(self, *, featureCols=None, categoricalCols=None, medianMethod=None, missing=None,
+                 outputSuffix=None):
         super().__init__()
         kwargs = {k: v for k, v in self._input_kwargs.items() if v is not None}
         self._set(**kwargs)
@@ -140,7 +144,8 @@ class FeaturePreprocessor(Estimator, _PreprocessorParams, DefaultParamsReadable,
                           self.getOrDefault("categoricalCols"),
                           self.getOrDefault("medianMethod"))
         model = FeaturePreprocessorModel(state=json.dumps(state),
-                                         missing=self.getOrDefault("missing"))
+                                         missing=self.getOrDefault("missing"),
+                                         outputSuffix=self.getOrDefault("outputSuffix"))
         return model
 
 
@@ -150,7 +155,7 @@ class FeaturePreprocessorModel(Model, _PreprocessorParams, DefaultParamsReadable
     state = Param(Params._dummy(), "state", "fitted state as JSON", typeConverter=TypeConverters.toString)
 
     @keyword_only
-    def __init__(self, *, state=None, missing=None):
+    def __init__(self, *, state=None, missing=None, outputSuffix=None):
         super().__init__()
         kwargs = {k: v for k, v in self._input_kwargs.items() if v is not None}
         self._set(**kwargs)
@@ -166,16 +171,21 @@ class FeaturePreprocessorModel(Model, _PreprocessorParams, DefaultParamsReadable
         missing = [c for c in features if c not in dataset.columns]
         if missing and self.getOrDefault("missing") != "zero":
             raise ValueError(f"missing feature columns: {missing}")
+        suffix = self.getOrDefault("outputSuffix")
         out = []
         for name in features:
             if name in missing:
-                out.append(F.lit(0.0).alias(name))
+                out.append(F.lit(0.0).alias(name + suffix))
                 continue
             scaled = (filled_expr(name, state) - F.lit(state["means"][name])) / F.lit(state["scales"][name])
-            out.append(scaled.cast("double").alias(name))
-        others = [F.col(c) for c in dataset.columns if c not in features]
+            out.append(scaled.cast("double").alias(name + suffix))
+        replaced = {name + suffix for name in features}
+        others = [F.col(c) for c in dataset.columns if c not in replaced]
         return dataset.select(*others, *out)
 
+    def output_columns(self) -> list[str]:
+        return [n + self.getOrDefault("outputSuffix") for n in self.fitted_state()["features"]]
+
     def state_table(self):
         """One row per feature: kind, classes, median, mean, scale (as the state stores them)."""
         state = self.fitted_state()
