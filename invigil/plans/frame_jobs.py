@@ -4,7 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
+from invigil.functions.columns import has_features, prediction_columns, standin_score
 from invigil.operators import frames as fr
+from invigil.operators.verdict import verdict_columns
 from invigil.schema import FEATURES
 from invigil.operators.reports import exam_report, review_queue
 from invigil.operators.standin import standin_timeline
@@ -121,3 +125,28 @@ SELECT CAST(row_number() OVER (ORDER BY r.peak_score DESC, r.peak_frame_timestam
 FROM r LEFT JOIN exam_videos v ON r.exam_id = v.exam_id
 WHERE r.risk_level IN ('HIGH', 'CRITICAL')
 """
+
+
+def verdict_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The classification verdict text of every frame with features, for the stand-in score."""
+    frames = fr.deduplicate_frames(read_table(spark, data_dir, "exam_frames"))
+    frames = frames.where(has_features([c for c in FEATURES if c in frames.columns]))
+    p = standin_score("frame_id")
+    return frames.select("frame_key", p.alias("fraud_probability")).select(
+        "frame_key", "fraud_probability",
+        *prediction_columns(F.col("fraud_probability"))[:2],
+        *verdict_columns(F.col("fraud_probability")))
+
+VERDICT_TEXT_SQL = f"""
+WITH f AS (
+  SELECT DISTINCT ON (frame_key) frame_key, {STANDIN_SCORE_SQL} AS p
+  FROM exam_frames WHERE {_HAS_FEATURES_SQL}),
+d AS (SELECT frame_key, p, CAST(p AS DECIMAL(18, 6)) AS pd, CAST(1 - p AS DECIMAL(18, 6)) AS qd FROM f)
+SELECT frame_key, p AS fraud_probability, CAST(p > 0.5 AS INT) AS prediction,
+       CASE WHEN p > 0.5 THEN 'Fraud' ELSE 'Legitimate' END AS prediction_label,
+       CAST(round(greatest(pd, qd), 4) AS VARCHAR) AS confidence,
+       CAST(round(qd, 4) AS VARCHAR) || ' (' || CAST(round(qd * 100, 2) AS VARCHAR) || '%)' AS legitimate_text,
+       CAST(round(pd, 4) AS VARCHAR) || ' (' || CAST(round(pd * 100, 2) AS VARCHAR) || '%)' AS fraud_text,
+       CASE WHEN p > 0.5 THEN 'FRAUD DETECTED' ELSE 'LEGITIMATE' END AS interpretation
+FROM d
+"""

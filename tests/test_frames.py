@@ -54,3 +54,19 @@ def test_stride_cap_and_featureless(spark):
     assert got == [2, 6, 8]
     uncapped = select_frames(df, stride=1, cap=None)
     assert uncapped.count() == 9
+
+
+def test_verdict_text(spark, small_dir, odd_dir):
+    for d in (small_dir, odd_dir):
+        assert_same(jobs.verdict_text(spark, d), d, jobs.VERDICT_TEXT_SQL, key=["frame_key"])
+
+
+def test_verdict_rounding(spark):
+    from invigil.operators.verdict import verdict_columns
+    df = spark.createDataFrame([(0.5,), (0.515625,), (0.00125,)], "p double")
+    rows = df.select("p", *verdict_columns(F.col("p"))).collect()
+    got = {r["p"]: r for r in rows}
+    assert got[0.5]["interpretation"] == "LEGITIMATE"
+    assert got[0.515625]["fraud_text"] == "0.5156 (51.56%)"
+    assert got[0.515625]["legitimate_text"] == "0.4844 (48.44%)"
+    assert got[0.00125]["fraud_text"] == "0.0013 (0.13%)"
