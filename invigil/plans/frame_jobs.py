@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from invigil.functions.columns import has_features, prediction_columns, standin_score
 from invigil.operators import frames as fr
+from invigil.operators import overlay
 from invigil.operators.verdict import verdict_columns
 from invigil.schema import FEATURES
 from invigil.operators.reports import exam_report, review_queue
@@ -150,3 +151,47 @@ SELECT frame_key, p AS fraud_probability, CAST(p > 0.5 AS INT) AS prediction,
        CASE WHEN p > 0.5 THEN 'FRAUD DETECTED' ELSE 'LEGITIMATE' END AS interpretation
 FROM d
 """
+
+
+def overlay_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shapes and captions to draw over every frame with features (one row per shape)."""
+    frames = fr.deduplicate_frames(read_table(spark, data_dir, "exam_frames"))
+    frames = frames.where(has_features([c for c in FEATURES if c in frames.columns]))
+    heights = read_table(spark, data_dir, "exam_videos").select("exam_id", F.col("height").alias("_h"))
+    frames = frames.join(heights, "exam_id", "left")
+    return overlay.overlay_shapes(frames, F.coalesce(F.col("_h"), F.lit(480)))
+
+
+def _overlay_sql() -> str:
+    def shape(name, cond, x, y, colour, w="NULL", h="NULL", r="NULL", text="NULL"):
+        return (f"SELECT frame_key, '{name}' AS shape, CAST(trunc({x}) AS INT) AS x, CAST(trunc({y}) AS INT) AS y, "
+                f"CAST(trunc({w}) AS INT) AS w, CAST(trunc({h}) AS INT) AS h, CAST({r} AS INT) AS radius, "
+                f"'{colour}' AS colour, CAST({text} AS VARCHAR) AS text FROM f WHERE {cond}")
+
+    def value(c):
+        return f"CASE WHEN isnan({c}) THEN 'n/a' ELSE CAST({c} AS VARCHAR) END"
+
+    parts = [
+        shape("face_box", "coalesce(face_present = 1, false)", "face_x", "face_y", "0,255,0", "face_w", "face_h"),
+        shape("face_caption", "coalesce(face_present = 1, false)", "face_x", "face_y - 10", "0,255,0",
+              text=f"'Face: ' || {value('face_conf')}"),
+        shape("left_eye", "coalesce(left_eye_x > 0, false)", "left_eye_x", "left_eye_y", "255,0,0", r="5"),
+        shape("right_eye", "coalesce(right_eye_x > 0, false)", "right_eye_x", "right_eye_y", "255,0,0", r="5"),
+        shape("left_wrist", "coalesce(left_hand_x > 0, false)", "left_hand_x", "left_hand_y", "0,0,255", r="10"),
+        shape("right_wrist", "coalesce(right_hand_x > 0, false)", "right_hand_x", "right_hand_y", "0,0,255",
+              r="10"),
+        shape("gaze_point", "coalesce(gazePoint_x > 0, false)", "gazePoint_x", "gazePoint_y", "255,255,0", r="8"),
+        shape("gaze_caption", "coalesce(gazePoint_x > 0, false)", "10", "30", "255,255,0",
+              text="'Gaze: ' || coalesce(gaze_direction, 'None')"),
+        shape("phone", "coalesce(phone_present = 1, false)", "phone_loc_x", "phone_loc_y", "0,0,255", r="15"),
+        shape("phone_caption", "coalesce(phone_present = 1, false)", "10", "coalesce(vh, 480) - 20", "0,0,255",
+              text=f"'Phone: ' || {value('phone_conf')}"),
+        shape("pose_caption", "true", "10", "60", "255,255,255",
+              text="'Head pose: ' || coalesce(head_pose, 'None')"),
+    ]
+    return (f"WITH f AS (SELECT e.*, v.height AS vh FROM (SELECT DISTINCT ON (frame_key) * FROM exam_frames "
+            f"WHERE {_HAS_FEATURES_SQL}) e LEFT JOIN exam_videos v ON e.exam_id = v.exam_id)\n"
+            + "\nUNION ALL\n".join(parts))
+
+
+OVERLAY_SHAPES_SQL = _overlay_sql()

@@ -70,3 +70,8 @@ def test_verdict_rounding(spark):
     assert got[0.515625]["fraud_text"] == "0.5156 (51.56%)"
     assert got[0.515625]["legitimate_text"] == "0.4844 (48.44%)"
     assert got[0.00125]["fraud_text"] == "0.0013 (0.13%)"
+
+
+def test_overlay_shapes(spark, small_dir, odd_dir):
+    for d in (small_dir, odd_dir):
+        assert_same(jobs.overlay_shapes(spark, d), d, jobs.OVERLAY_SHAPES_SQL, key=["frame_key", "shape"])
