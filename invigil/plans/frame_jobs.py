@@ -85,18 +85,25 @@ SELECT coalesce(v.exam_id, r.exam_id) AS exam_id,
 FROM exam_videos v FULL OUTER JOIN r ON v.exam_id = r.exam_id
 """
 
-STANDIN_TIMELINE_SQL = f"""
+def standin_timeline_sql(cap: int | None = fr.DEFAULT_CAP, with_key: bool = False) -> str:
+    """The stand-in timeline as DuckDB SQL, with or without a per-exam cap."""
+    limit = f"WHERE rn <= {cap}" if cap is not None else ""
+    key = "frame_key, " if with_key else ""
+    return f"""
 WITH f AS (
   SELECT DISTINCT exam_id, frame_id, frame_key, position_ms, phone_present, no_of_face,
          head_pose, gaze_direction
   FROM exam_frames WHERE {_HAS_FEATURES_SQL}),
 r AS (SELECT *, row_number() OVER (PARTITION BY exam_id ORDER BY frame_id, frame_key) AS rn FROM f)
-SELECT exam_id, frame_id, position_ms / 1000.0 AS timestamp, {STANDIN_SCORE_SQL} AS fraud_probability
-FROM r WHERE rn <= 300
+SELECT {key}exam_id, frame_id, position_ms / 1000.0 AS timestamp, {STANDIN_SCORE_SQL} AS fraud_probability
+FROM r {limit}
 """
 
-STANDIN_REPORT_SQL = f"""
-WITH t AS ({STANDIN_TIMELINE_SQL}),
+
+def standin_report_sql(cap: int | None = fr.DEFAULT_CAP) -> str:
+    """The stand-in exam report as DuckDB SQL."""
+    return f"""
+WITH t AS ({standin_timeline_sql(cap)}),
 a AS (SELECT exam_id, max(fraud_probability) AS peak_score, count(*) AS total_frames FROM t GROUP BY exam_id),
 p AS (SELECT exam_id, frame_id, timestamp,
              row_number() OVER (PARTITION BY exam_id ORDER BY fraud_probability DESC, frame_id) AS rn
@@ -117,6 +124,12 @@ SELECT b.*, CASE risk_level
 FROM b
 """
 
+
+STANDIN_TIMELINE_SQL = standin_timeline_sql()
+STANDIN_REPORT_SQL = standin_report_sql()
+STREAMED_STANDIN_SCORES_SQL = standin_timeline_sql(None, with_key=True)
+STREAMED_STANDIN_REPORT_SQL = standin_report_sql(None)
+
 REVIEW_QUEUE_SQL = f"""
 WITH r AS ({STANDIN_REPORT_SQL})
 SELECT CAST(row_number() OVER (ORDER BY r.peak_score DESC, r.peak_frame_timestamp, r.exam_id) AS INT)
