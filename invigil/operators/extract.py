@@ -103,11 +103,16 @@ def extract_features(det: DataFrame, profile: str = "pnp", keep: list[str] | Non
         raise ValueError(f"unknown profile {profile!r}; choose one of {PROFILES}")
     keep = keep or []
     cols = defaults("0" if profile == "keypoint" else schema.DEFAULT_CATEGORY)
+    if profile in ("pnp", "planar"):
+        # Base features go into columns first, so later stages reference them instead of
+        # re-expanding the landmark sums (keeps generated code small and compiled).
+        base = {**dt.face_summary_cols(100.0), **dt.face_part_cols(truncate_nose=profile == "pnp"),
+                **dt.hands_by_side_cols()}
+        det = det.select("*", *[v.alias(f"_b_{k}") for k, v in base.items()])
+        base = {k: F.col(f"_b_{k}") for k in base}
     if profile == "pnp":
         det = with_fits(det)
-        cols.update(dt.face_summary_cols(100.0))
-        cols.update(dt.face_part_cols(truncate_nose=True))
-        cols.update(dt.hands_by_side_cols())
+        cols.update(base)
         cols["hand_obj_interaction"] = dt.hand_near_face(
             cols["face_present"], cols["face_y"], cols["face_h"], cols["left_hand_y"], cols["right_hand_y"])
         fit = F.col("_fit1")
@@ -120,10 +125,8 @@ def extract_features(det: DataFrame, profile: str = "pnp", keep: list[str] | Non
         phone = dt.phone_cols()
         cols.update({k: phone[k] for k in ("phone_present", "phone_loc_x", "phone_loc_y", "phone_conf")})
     elif profile == "planar":
-        cols.update(dt.face_summary_cols(100.0))
-        parts = dt.face_part_cols(truncate_nose=False)
-        cols.update(parts)
-        cols.update(dt.hands_by_side_cols())
+        cols.update(base)
+        parts = base
         cols["hand_obj_interaction"] = dt.hand_near_face(
             cols["face_present"], cols["face_y"], cols["face_h"], cols["left_hand_y"], cols["right_hand_y"])
         cols.update(dt.planar_pose_cols())

@@ -207,8 +207,10 @@ def fit_state(df: DataFrame, features: list[str], categorical: list[str], median
     categories = {c: [] for c in cats}
     for r in sorted(vocab_rows, key=lambda r: (r["column"], r["code"])):
         categories[r["column"]].append(r["value"])
-    med_df = exact_medians(df, numeric) if median_method == "exact" else approx_medians(df, numeric)
-    medians = {r["column"]: r["median"] for r in med_df.collect()}
+    medians = {}
+    if numeric:
+        med_df = exact_medians(df, numeric) if median_method == "exact" else approx_medians(df, numeric)
+        medians = {r["column"]: r["median"] for r in med_df.collect()}
     empty = [c for c in numeric if medians.get(c) is None]
     if empty:
         raise ValueError(f"numeric columns without any value: {empty}")

@@ -76,7 +76,9 @@ def planar_head_pose(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def planar_gaze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaze point, direction and on-script flag from eye centres."""
-    return dt.project(_det(spark, data_dir), dt.planar_gaze_cols(dt.face_part_cols()),
+    parts = dt.face_part_cols()
+    det = _det(spark, data_dir).select("*", *[v.alias(f"_p_{k}") for k, v in parts.items()])
+    return dt.project(det, dt.planar_gaze_cols({k: F.col(f"_p_{k}") for k in parts}),
                       ["gazePoint_x", "gazePoint_y", "gaze_direction", "gaze_on_script",
                        "pupil_left_x", "pupil_left_y", "pupil_right_x", "pupil_right_y"])
 

@@ -301,3 +301,13 @@ SELECT "Metric",
    FROM j WHERE split = 'Validation') AS "Validation"
 FROM names ORDER BY i
 """
+
+ENCODED_CATEGORIES_SQL = f"""
+WITH v AS ({CATEGORY_VOCABULARY_SQL}),
+f AS (SELECT DISTINCT ON (frame_key) frame_key, head_pose, gaze_direction FROM exam_frames)
+SELECT f.frame_key, CAST(coalesce(h.code, 0) AS INT) AS head_pose_code,
+       CAST(coalesce(g.code, 0) AS INT) AS gaze_direction_code
+FROM f
+LEFT JOIN v h ON h."column" = 'head_pose' AND h.value = coalesce(f.head_pose, 'Unknown')
+LEFT JOIN v g ON g."column" = 'gaze_direction' AND g.value = coalesce(f.gaze_direction, 'Unknown')
+"""

@@ -128,3 +128,8 @@ def test_golden_metrics(spark):
     assert round(got["Test"]["recall"], 6) == 0.994911
     assert round(got["Validation"]["precision"], 6) == 0.997442
     assert round(got["Validation"]["f1"], 6) == 0.994898
+
+
+def test_encode_categories(spark, small_dir, odd_dir):
+    for d in (small_dir, odd_dir):
+        assert_same(jobs.encode_categories(spark, d), d, jobs.ENCODED_CATEGORIES_SQL, key=["frame_key"])
