@@ -19,7 +19,7 @@ _EDGE_SPACE = r"^\s+|\s+$"
 
 
 def is_null_token(c: Column, tokens: list[str] = schema.NULL_TOKENS) -> Column:
-    return c.isNull() | c.isin(*tokens)
+    return c.isNull() | c.isin(*tokens) if tokens else c.isNull()
 
 
 def parse_double(c: Column, tokens: list[str] = schema.NULL_TOKENS) -> Column:
