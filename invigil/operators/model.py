@@ -69,6 +69,15 @@ def fraud_pipeline(config: BoostingConfig = BoostingConfig()) -> Pipeline:
     return Pipeline(stages=[*preprocessing_stages(config), boosted_trees(config)])
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint to the shared folder (cutting lineage) and keep in memory for iterative fits.
+
+    Iterative learners run hundreds of jobs over their input; without a cut, every task
+    would carry and replay the whole upstream plan.
+    """
+    return df.checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def fit_fraud_pipeline(train: DataFrame, config: BoostingConfig = BoostingConfig()) -> PipelineModel:
     """Fit preprocessing, then boosted trees on the materialised vectors.
 
@@ -78,8 +87,7 @@ def fit_fraud_pipeline(train: DataFrame, config: BoostingConfig = BoostingConfig
     and kept in memory, spilling to disk.
     """
     prep = Pipeline(stages=preprocessing_stages(config)).fit(train)
-    vectors = (prep.transform(train).select(VECTOR, schema.LABEL)
-               .checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK))
+    vectors = materialize(prep.transform(train).select(VECTOR, schema.LABEL))
     try:
         trees = boosted_trees(config).fit(vectors)
     finally:
@@ -94,7 +102,7 @@ def other_classifiers(seed: int = 42) -> dict:
     return {
         "random_forest": RandomForestClassifier(numTrees=100, maxDepth=8, seed=seed,
                                                 probabilityCol=PROBABILITY, rawPredictionCol=RAW, **common),
-        "linear_svm": LinearSVC(maxIter=100, regParam=0.01, rawPredictionCol=RAW, **common),
+        "linear_svm": LinearSVC(maxIter=50, regParam=0.01, rawPredictionCol=RAW, **common),
         "neural_net": MultilayerPerceptronClassifier(layers=[n, 32, 16, 2], maxIter=300, seed=seed,
                                                      probabilityCol=PROBABILITY, rawPredictionCol=RAW,
                                                      **common),

@@ -124,7 +124,8 @@ def training_loss_curve(spark: SparkSession, data_dir: str,
         gbt: GBTClassificationModel = model.stages[-1]
         losses = {}
         for name in ("train", "test"):
-            vectors = prep.transform(samples.where(F.col("split") == name))
+            vectors = mdl.materialize(prep.transform(samples.where(F.col("split") == name))
+                                      .select(mdl.VECTOR, schema.LABEL))
             # Spark's logistic loss is twice the mean binary log loss.
             losses[name] = [x / 2.0 for x in gbt.evaluateEachIteration(vectors)]
     finally:
@@ -142,8 +143,8 @@ def model_comparison(spark: SparkSession, data_dir: str, config: mdl.BoostingCon
         train = samples.where(F.col("split") == "train")
         test = samples.where(F.col("split") == "test")
         prep = Pipeline(stages=mdl.preprocessing_stages(config)).fit(train)
-        train_v = prep.transform(train).select(mdl.VECTOR, schema.LABEL).persist(StorageLevel.MEMORY_AND_DISK)
-        test_v = prep.transform(test).select(mdl.VECTOR, schema.LABEL)
+        train_v = mdl.materialize(prep.transform(train).select(mdl.VECTOR, schema.LABEL))
+        test_v = mdl.materialize(prep.transform(test).select(mdl.VECTOR, schema.LABEL))
         candidates = {"boosted_trees": mdl.boosted_trees(config), **mdl.other_classifiers(config.seed)}
         for name, estimator in candidates.items():
             start = time.perf_counter()
@@ -154,6 +155,7 @@ def model_comparison(spark: SparkSession, data_dir: str, config: mdl.BoostingCon
             m = ev.classification_metrics(pred).first()
             rows.append((name, m["accuracy"], m["precision"], m["recall"], m["f1"], seconds))
         train_v.unpersist()
+        test_v.unpersist()
     finally:
         samples.unpersist()
     return spark.createDataFrame(

@@ -15,7 +15,8 @@ from invigil import schema
 
 # A decimal number, optionally signed, with an optional fraction and exponent.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
-_EDGE_SPACE = r"^\s+|\s+$"
+# The same number with white space allowed around it; group 1 is the number.
+PADDED_DECIMAL = r"^\s*([+-]?(?:[0-9]+[.]?[0-9]*|[.][0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
 
 
 def is_null_token(c: Column, tokens: list[str] = schema.NULL_TOKENS) -> Column:
@@ -23,11 +24,13 @@ def is_null_token(c: Column, tokens: list[str] = schema.NULL_TOKENS) -> Column:
 
 
 def parse_double(c: Column, tokens: list[str] = schema.NULL_TOKENS) -> Column:
-    """Text to double: null tokens and non-decimal text become null; edge white space is ignored."""
-    t = F.regexp_replace(c, _EDGE_SPACE, "")
-    return (F.when(is_null_token(c, tokens), F.lit(None))
-            .when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
-            .cast("double"))
+    """Text to double: non-decimal text becomes null; edge white space is ignored.
+
+    One anchored regular expression per value. No null token is a decimal number, so the
+    tokens need no separate test here.
+    """
+    number = F.regexp_extract(c, PADDED_DECIMAL, 1)
+    return F.when(number != "", number.try_cast("double")).cast("double")
 
 
 def integral_to_int(d: Column) -> Column:
@@ -44,8 +47,19 @@ def parse_text(c: Column, tokens: list[str] = schema.NULL_TOKENS) -> Column:
     return F.when(is_null_token(c, tokens), F.lit(None).cast("string")).otherwise(c)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores before heavy per-row parsing when the scan yields fewer splits.
+
+    A large export arrives in many splits and is left alone; a small file stored as one
+    row group would otherwise be parsed by a single task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def typed_samples(raw: DataFrame, tokens: list[str] = schema.NULL_TOKENS) -> DataFrame:
     """Type every feature and the label; one row per input row (repeats kept)."""
+    raw = spread(raw)
     cols = [F.col("sample_id").cast("bigint").alias("sample_id")]
     for name, kind in schema.FEATURE_TYPES:
         parser = {"int": parse_int, "double": parse_double, "string": parse_text}[kind]
