@@ -13,12 +13,14 @@ DEFAULT_CAP = 300
 
 
 def deduplicate_frames(frames: DataFrame) -> DataFrame:
-    """One row per frame_key: replayed copies are identical, so any copy stands for all.
+    """One row per frame_key: replayed copies are exact copies, so any copy stands for all.
 
-    Plans as a hash aggregate on frame_key with a map-side partial step, so replays
-    that land in the same input split collapse before the shuffle.
+    Removing whole-row duplicates plans as a hash aggregate keyed by the row, with a
+    map-side partial step that collapses replays within a split before the shuffle.
+    (Keeping one row per key with ``first()`` over string columns would fall back to a
+    sort-based aggregate and sort the whole table.)
     """
-    return frames.dropDuplicates(["frame_key"])
+    return frames.distinct()
 
 
 def select_frames(frames: DataFrame, stride: int = 1, cap: int | None = DEFAULT_CAP,
@@ -44,13 +46,13 @@ def select_frames(frames: DataFrame, stride: int = 1, cap: int | None = DEFAULT_
         f = f.where(F.col("frame_id") % F.lit(stride) == 0)
     f = f.select("exam_id", "frame_id", "frame_key", "position_ms", *keep)
     if cap is None:
-        f = f.dropDuplicates(["frame_key"])
+        f = f.distinct()
     else:
         order = Window.partitionBy("exam_id").orderBy("frame_id", "frame_key")
         f = (f.withColumn("_rank", F.dense_rank().over(order))
              .where(F.col("_rank") <= F.lit(cap))
              .drop("_rank")
-             .dropDuplicates(["exam_id", "frame_key"]))
+             .distinct())
     return f.select(
         "exam_id", "frame_id", "frame_key",
         (F.col("position_ms") / F.lit(1000.0)).alias("timestamp"),

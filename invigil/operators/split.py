@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BUCKETS = 1024
+BUCKETS = 16384
 
 
 def stratified_split(df: DataFrame, label: str = "label", key: str = "sample_id", seed: int = 42,

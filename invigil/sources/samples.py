@@ -69,6 +69,9 @@ def typed_samples(raw: DataFrame, tokens: list[str] = schema.NULL_TOKENS) -> Dat
 
 
 def labelled_samples(raw: DataFrame, tokens: list[str] = schema.NULL_TOKENS) -> DataFrame:
-    """Typed samples whose label is 0 or 1, one per sample_id (repeated records are identical)."""
+    """Typed samples whose label is 0 or 1, one per sample_id (repeated records are identical).
+
+    Repeats are exact copies, so whole-row duplicate removal (a hash aggregate) keeps one.
+    """
     typed = typed_samples(raw, tokens)
-    return typed.where(F.col(schema.LABEL).isin(0, 1)).dropDuplicates(["sample_id"])
+    return typed.where(F.col(schema.LABEL).isin(0, 1)).distinct()
