@@ -133,3 +133,21 @@ def test_golden_metrics(spark):
 def test_encode_categories(spark, small_dir, odd_dir):
     for d in (small_dir, odd_dir):
         assert_same(jobs.encode_categories(spark, d), d, jobs.ENCODED_CATEGORIES_SQL, key=["frame_key"])
+
+
+def test_transform_features_against_state(spark, odd_dir):
+    from invigil import schema
+    state = pp.FeaturePreprocessor().fit(jobs._labelled(spark, odd_dir)).fitted_state()
+    got = {r["frame_key"]: r for r in jobs.transform_features(spark, odd_dir).collect()}
+    frames = {r["frame_key"]: r for r in spark.read.parquet(f"{odd_dir}/exam_frames.parquet").collect()}
+    assert set(got) == set(frames)
+    for key, f in frames.items():
+        for n in schema.FEATURES:
+            v = f[n]
+            if n in state["categories"]:
+                value = v if v is not None else "Unknown"
+                filled = float(state["categories"][n].index(value)) if value in state["categories"][n] else 0.0
+            else:
+                filled = state["medians"][n] if v is None or v != v else float(v)
+            want = (filled - state["means"][n]) / state["scales"][n]
+            assert abs(got[key][n] - want) <= 1e-9 * max(1.0, abs(want)), (key, n)
