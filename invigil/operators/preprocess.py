@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark import keyword_only
+from pyspark import StorageLevel, keyword_only
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
@@ -200,7 +200,22 @@ class FeaturePreprocessorModel(Model, _PreprocessorParams, DefaultParamsReadable
 
 
 def fit_state(df: DataFrame, features: list[str], categorical: list[str], median_method: str = "exact") -> dict:
-    """Fit vocabularies, medians, means and scales; all-null numeric columns are an error."""
+    """Fit vocabularies, medians, means and scales; all-null numeric columns are an error.
+
+    The fit makes three passes (vocabularies, medians, moments); an input that is not
+    already cached is kept in memory (spilling to disk) for their duration.
+    """
+    cached = df.storageLevel.useMemory or df.storageLevel.useDisk
+    if not cached:
+        df = df.select(*features).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _fit_state(df, features, categorical, median_method)
+    finally:
+        if not cached:
+            df.unpersist()
+
+
+def _fit_state(df: DataFrame, features: list[str], categorical: list[str], median_method: str) -> dict:
     numeric = [c for c in features if c not in categorical]
     cats = [c for c in features if c in categorical]
     vocab_rows = category_vocabulary(df, cats).collect() if cats else []
