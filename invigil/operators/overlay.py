@@ -27,8 +27,13 @@ def _value_text(c: Column) -> Column:
     return F.when(F.isnan(c), F.lit("n/a")).otherwise(c.cast("string"))
 
 
-def overlay_shapes(frames: DataFrame, height: Column) -> DataFrame:
+def overlay_shapes(frames: DataFrame, height: Column, fraud_probability: Column | None = None) -> DataFrame:
     """One row per shape: frame_key, shape, x, y, w, h, radius, colour, text."""
+    return frames.select("frame_key", F.inline(shape_array(height, fraud_probability)))
+
+
+def shape_array(height: Column, fraud_probability: Column | None = None) -> Column:
+    """The frame's shapes as an array of structs; with a score, the verdict caption is added."""
     c = F.col
     face = F.coalesce(c("face_present") == 1, F.lit(False))
     gaze = F.coalesce(c("gazePoint_x") > 0, F.lit(False))
@@ -58,4 +63,11 @@ def overlay_shapes(frames: DataFrame, height: Column) -> DataFrame:
         _shape("pose_caption", 10, 60, WHITE,
                text=F.concat(F.lit("Head pose: "), F.coalesce(c("head_pose"), F.lit("None")))),
     )
-    return frames.select("frame_key", F.inline(F.array_compact(shapes)))
+    if fraud_probability is not None:
+        fraud = fraud_probability > F.lit(0.5)
+        caption = F.concat(F.when(fraud, F.lit("FRAUD")).otherwise(F.lit("LEGITIMATE")), F.lit(" "),
+                           F.format_string("%.2f", fraud_probability * F.lit(100.0)), F.lit("%"))
+        verdict = F.when(fraud, _shape("verdict_caption", 10, height - 40, RED, text=caption)).otherwise(
+            _shape("verdict_caption", 10, height - 40, GREEN, text=caption))
+        shapes = F.concat(shapes, F.array(F.when(fraud_probability.isNotNull(), verdict)))
+    return F.array_compact(shapes)

@@ -16,6 +16,7 @@ from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from invigil import schema
 
@@ -37,6 +38,20 @@ def null_nan(c: Column) -> Column:
     return F.when(F.isnan(c), F.lit(None)).otherwise(c)
 
 
+def feature_roles(df: DataFrame, target: str | None = "label",
+                  categorical: list[str] | None = None) -> tuple[list[str], list[str]]:
+    """Split a table's columns into (categorical, numeric) features by name and type.
+
+    The target column is left out; numeric features are the columns of a numeric type,
+    categorical ones the listed names that are present.
+    """
+    categorical = categorical if categorical is not None else schema.CATEGORICAL
+    cats = [c for c in categorical if c in df.columns and c != target]
+    nums = [f.name for f in df.schema.fields
+            if f.name != target and f.name not in cats and isinstance(f.dataType, T.NumericType)]
+    return cats, nums
+
+
 def category_vocabulary(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """(column, value, code) with nulls as 'Unknown', values in code-point order from 0.
 

@@ -75,3 +75,19 @@ def test_verdict_rounding(spark):
 def test_overlay_shapes(spark, small_dir, odd_dir):
     for d in (small_dir, odd_dir):
         assert_same(jobs.overlay_shapes(spark, d), d, jobs.OVERLAY_SHAPES_SQL, key=["frame_key", "shape"])
+
+
+def test_verdict_caption_shape(spark):
+    from invigil.operators import overlay
+    df = spark.createDataFrame([(1, 0.75), (2, 0.5)], "frame_key long, p double")
+    for c in ["face_present", "phone_present"]:
+        df = df.withColumn(c, F.lit(0))
+    for c in ["left_eye_x", "right_eye_x", "left_hand_x", "right_hand_x", "gazePoint_x", "face_x", "face_y",
+              "face_w", "face_h", "left_eye_y", "right_eye_y", "left_hand_y", "right_hand_y", "gazePoint_y",
+              "phone_loc_x", "phone_loc_y", "face_conf", "phone_conf"]:
+        df = df.withColumn(c, F.lit(0.0))
+    df = df.withColumn("head_pose", F.lit("forward")).withColumn("gaze_direction", F.lit("center"))
+    rows = {(r["frame_key"], r["shape"]): r for r in overlay.overlay_shapes(df, F.lit(480), F.col("p")).collect()}
+    assert rows[(1, "verdict_caption")]["colour"] == "0,0,255" and rows[(1, "verdict_caption")]["y"] == 440
+    assert rows[(2, "verdict_caption")]["colour"] == "0,255,0"
+    assert rows[(1, "verdict_caption")]["text"] == "FRAUD 75.00%"

@@ -151,3 +151,9 @@ def test_transform_features_against_state(spark, odd_dir):
                 filled = state["medians"][n] if v is None or v != v else float(v)
             want = (filled - state["means"][n]) / state["scales"][n]
             assert abs(got[key][n] - want) <= 1e-9 * max(1.0, abs(want)), (key, n)
+
+
+def test_feature_roles(spark):
+    df = spark.createDataFrame([(1, 2.0, "a", "b", 0)], "x int, y double, head_pose string, note string, label int")
+    cats, nums = pp.feature_roles(df)
+    assert cats == ["head_pose"] and nums == ["x", "y"]
