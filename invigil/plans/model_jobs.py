@@ -48,12 +48,12 @@ def train_fraud_model(spark: SparkSession, data_dir: str, config: mdl.BoostingCo
     Train holds Accuracy only), which is also written as a headed CSV next to the saved
     pipeline model and preprocessor.
     """
-    out = output_dir or store.artefact_dir(spark, data_dir, config)
+    out = output_dir or fresh_work_path(spark, "fraud_model")
     samples = split_samples(spark, data_dir, config.seed)
     try:
         model = mdl.fit_fraud_pipeline(samples.where(F.col("split") == "train"), config)
-        model.write().overwrite().save(f"{out}/model")
-        model.stages[0].write().overwrite().save(f"{out}/preprocessor")
+        model.write().save(f"{out}/model")
+        model.stages[0].write().save(f"{out}/preprocessor")
         scored = _named_split(mdl.fraud_probability(model, samples)).withColumn(
             "prediction", (F.col("fraud_probability") > 0.5).cast("int"))
         scored = scored.select("split", "label", "prediction", F.col("fraud_probability").alias("score"))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
 from dataclasses import dataclass
 
@@ -10,7 +9,6 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from invigil.operators.model import BoostingConfig
-from invigil.session import work_path
 
 
 @dataclass
@@ -23,11 +21,6 @@ class TrainedModel:
 _TRAINED: dict[tuple[str, str, str], TrainedModel] = {}
 
 
-def artefact_dir(spark: SparkSession, data_dir: str, config: BoostingConfig) -> str:
-    digest = hashlib.sha1(f"{os.path.abspath(data_dir)}|{config.key()}".encode()).hexdigest()[:16]
-    return work_path(spark, "models", digest)
-
-
 def remember(spark: SparkSession, data_dir: str, config: BoostingConfig, trained: TrainedModel) -> None:
     _TRAINED[(spark.sparkContext.applicationId, os.path.abspath(data_dir), config.key())] = trained
 

@@ -11,14 +11,15 @@ def write_table(spark: SparkSession, df: DataFrame, name: str, path: str | None
     """Write ``df`` as parquet (to ``path`` or a fresh folder in the shared work folder) and read it back.
 
     Reading back returns a DataFrame whose lineage starts at the written files, so a
-    lost executor never forces the whole job to recompute.
+    lost executor never forces the whole job to recompute. An existing target is an
+    error: jobs never replace data they did not write.
     """
     target = path or fresh_work_path(spark, name)
-    df.write.mode("overwrite").parquet(target)
+    df.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write a headed CSV; nulls become empty fields."""
-    (df.write.mode("overwrite").option("header", True).option("nullValue", "")
+    """Write a headed CSV; nulls become empty fields. An existing target is an error."""
+    (df.write.mode("errorifexists").option("header", True).option("nullValue", "")
      .option("emptyValue", "\"\"").csv(path))

@@ -79,7 +79,7 @@ def fit_preprocessor(spark: SparkSession, data_dir: str, path: str | None = None
     """Fit the preprocessing state, save it, reload it and list the reloaded state."""
     model = _fitted_model(spark, data_dir)
     target = path or fresh_work_path(spark, "preprocessor")
-    model.write().overwrite().save(target)
+    model.write().save(target)
     reloaded = pp.FeaturePreprocessorModel.load(target)
     return spark.createDataFrame(
         reloaded.state_table(),
