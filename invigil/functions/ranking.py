@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from invigil.session import ensure_checkpoint_dir
+
 
 def global_row_number(df: DataFrame, order: list[Column], name: str) -> DataFrame:
     """Number rows 1..n in ``order`` without funnelling them through one task.
@@ -17,6 +19,7 @@ def global_row_number(df: DataFrame, order: list[Column], name: str) -> DataFram
     executor is lost. The offsets table has one row per partition, a proven small size,
     so it is broadcast.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     shift = 8589934592  # 2**33: monotonically_increasing_id keeps the partition index above this bit
     sorted_df = (df.orderBy(*order)
                  .withColumn("_part", F.spark_partition_id())

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from invigil import schema
 from invigil.functions.columns import prediction_columns
 from invigil.operators.preprocess import FeaturePreprocessor
+from invigil.session import ensure_checkpoint_dir
 
 SCALED_SUFFIX = "__scaled"
 VECTOR = "_features"
@@ -75,6 +76,7 @@ def materialize(df: DataFrame) -> DataFrame:
     Iterative learners run hundreds of jobs over their input; without a cut, every task
     would carry and replay the whole upstream plan.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
 
 
