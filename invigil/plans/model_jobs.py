@@ -93,8 +93,8 @@ def batch_score_features(spark: SparkSession, data_dir: str, output: str | None
 
 
 def model_timeline(spark: SparkSession, data_dir: str, stride: int = 1, cap: int | None = DEFAULT_CAP,
-                   with_key: bool = False) -> DataFrame:
-    model = fraud_model(spark, data_dir)
+                   with_key: bool = False, config: mdl.BoostingConfig = mdl.BoostingConfig()) -> DataFrame:
+    model = fraud_model(spark, data_dir, config)
     selected = select_frames(read_table(spark, data_dir, "exam_frames"), stride, cap, keep=schema.FEATURES)
     scored = mdl.fraud_probability(model, selected)
     cols = ["frame_key"] if with_key else []
@@ -108,9 +108,9 @@ def exam_score_timeline(spark: SparkSession, data_dir: str, stride: int = 1,
 
 
 def exam_risk_report(spark: SparkSession, data_dir: str, stride: int = 1, cap: int | None = DEFAULT_CAP,
-                     output: str | None = None) -> DataFrame:
+                     output: str | None = None, config: mdl.BoostingConfig = mdl.BoostingConfig()) -> DataFrame:
     """Per-exam risk report from model scores, written as a table."""
-    report = exam_report(model_timeline(spark, data_dir, stride, cap))
+    report = exam_report(model_timeline(spark, data_dir, stride, cap, config=config))
     return write_table(spark, report, "exam_risk_report", output)
 
 

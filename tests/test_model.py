@@ -41,3 +41,16 @@ def test_train_score_and_reload(spark, mid_dir, tmp_path):
 def test_missing_model_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         store.load_model(spark, str(tmp_path / "nothing-here"))
+
+
+def test_timeline_rows_are_the_selected_frames(spark, small_dir):
+    from invigil.plans import frame_jobs
+    timeline = jobs.model_timeline(spark, small_dir, config=SMALL)
+    selected = frame_jobs.select_scored_frames(spark, small_dir)
+    got = sorted((r["exam_id"], r["frame_id"], r["timestamp"]) for r in timeline.collect())
+    want = sorted((r["exam_id"], r["frame_id"], r["timestamp"]) for r in selected.collect())
+    assert got == want
+    assert timeline.where((F.col("fraud_probability") < 0) | (F.col("fraud_probability") > 1)).count() == 0
+    report = {r["exam_id"]: r for r in jobs.exam_risk_report(spark, small_dir, config=SMALL).collect()}
+    counts = {r["exam_id"]: r["count"] for r in selected.groupBy("exam_id").count().collect()}
+    assert {k: v["total_frames"] for k, v in report.items()} == counts
