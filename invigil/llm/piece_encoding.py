@@ -13,6 +13,7 @@ spaces. Line breaks and characters without a piece never merge; their bytes stan
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
@@ -29,7 +30,7 @@ from invigil.sources.tables import read_table
 #: Vocabulary file in the tokenizer folder.
 VOCABULARY = "piece_bpe_32k.model"
 #: Words, and pairs of neighbouring pieces, that a worker remembers before it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 700_000
 
 _SPACE = "▁"  # how pieces write a space
 _UNITS = re.compile(f"{_SPACE}*[^{_SPACE}]+|{_SPACE}+")
@@ -49,11 +50,16 @@ class PieceEncoder:
         if any(_SPACE in s.lstrip(_SPACE) for s in self.ids) or self.library.encode("a b") != self.library.encode("a") + self.library.encode("b"):
             raise ValueError(f"{path} has pieces that span words")
         self.matches = ahocorasick.Automaton()
+        self.sizes, self.shorter = [0] * len(pieces), [-1] * len(pieces)
         for s, i in self.ids.items():
-            self.matches.add_word(s, i)
+            self.matches.add_word(s, (len(s), i))
+            self.sizes[i] = len(s)
+            # The next shorter piece that begins the same text: where stepping back goes on.
+            self.shorter[i] = next((self.ids[s[:n]] for n in range(len(s) - 1, 0, -1) if s[:n] in self.ids), -1)
         self.matches.make_automaton()
+        self.known = {s for s in self.ids if len(s) == 1}
         self._words: dict[str, bytes] = {}
-        self._fits: dict[tuple[int, int], bool] = {}
+        self._fits: dict[int, bool] = {}
 
     def merge(self, text: str) -> list[str]:
         """Plain merging: join the neighbours whose piece ranks highest, leftmost first."""
@@ -68,51 +74,46 @@ class PieceEncoder:
         return parts
 
     def fits(self, left: int, right: int) -> bool:
-        """Whether merging the two pieces' joined text gives the same two pieces."""
-        known = self._fits.get((left, right))
+        """Whether merging the two pieces' joined text gives the same two pieces; left 0: the text's start."""
+        known = self._fits.get(left << 32 | right)
         if known is None:
             if len(self._fits) > REMEMBERED:
                 self._fits.clear()
-            a, b = self.texts[left], self.texts[right]
-            known = self._fits[left, right] = self.merge(a + b) == [a, b]
+            parts = [self.texts[i] for i in (left, right) if i]
+            known = self._fits[left << 32 | right] = self.merge("".join(parts)) == parts
         return known
 
     def _backtrack(self, text: str) -> list[int]:
         """Ids of a text whose characters all have pieces."""
-        choices: list[list[tuple[int, int]]] = [[] for _ in text]
-        for stop, i in self.matches.iter(text):
-            size = len(self.texts[i])
-            choices[stop + 1 - size].append((size, i))
-        for longest_first in choices:
-            longest_first.sort(reverse=True)
+        longest = [0] * len(text)
+        for stop, (size, i) in self.matches.iter(text):
+            longest[stop + 1 - size] = i  # matches come by their end, so the longest comes last
+        sizes, shorter, fits = self.sizes, self.shorter, self._fits
         failed = 0  # bit p: no valid sequence goes on from position p
-        taken: list[tuple[int, int]] = []  # position and choice of each piece so far
-        at, option = 0, 0
+        taken: list[int] = []
+        at, left, i = 0, 0, longest[0]
         while at < len(text):
-            for k in range(option, len(choices[at])):
-                size, i = choices[at][k]
-                before = choices[taken[-1][0]][taken[-1][1]][1] if taken else None
-                if not failed >> (at + size) & 1 and (self.merge(text[:size]) == [text[:size]] if before is None else self.fits(before, i)):
-                    taken.append((at, k))
-                    at, option = at + size, 0
-                    break
-            else:
+            stop = at + sizes[i]
+            fit = fits.get(left << 32 | i)
+            if not failed >> stop & 1 and (self.fits(left, i) if fit is None else fit):
+                taken.append(i)
+                at, left = stop, i
+                i = longest[at] if at < len(text) else -1
+                continue
+            i = shorter[i]
+            while i < 0:
                 failed |= 1 << at
-                at, option = taken.pop()
-                option += 1
-        return [choices[p][k][1] for p, k in taken]
+                i = taken.pop()
+                at, left, i = at - sizes[i], taken[-1] if taken else 0, shorter[i]
+        return taken
 
     def _encode_unit(self, unit: str) -> list[int]:
         if unit.count(_SPACE) > 2:  # runs of spaces have equal ranks, where neighbours do not settle the order
             return self._ids_of(self.merge(unit))
-        ids = [i for _, i in self.matches.iter_long(unit)]
-        if sum(len(self.texts[i]) for i in ids) != len(unit):
-            return [i for part in self._known_runs(unit) for i in
-                    (self._backtrack(part) if part[0] in self.ids else self._ids_of([part]))]
-        # Mostly the longest matches already fit together; that is where backtracking would end too.
-        if len(ids) > 1 and all(map(self.fits, ids, ids[1:])):
-            return ids
-        return self._backtrack(unit)
+        if self.known.issuperset(unit):
+            return self._backtrack(unit)
+        return [i for part in self._known_runs(unit) for i in
+                (self._backtrack(part) if part[0] in self.ids else self._ids_of([part]))]
 
     def _known_runs(self, unit: str) -> Iterator[str]:
         start = 0
@@ -129,9 +130,12 @@ class PieceEncoder:
         return [i for s in parts for i in ([self.ids[s]] if s in self.ids else [self.bytes[b] for b in s.encode()])]
 
     def _word(self, word: str) -> bytes:
-        ids = [i for unit in _UNITS.findall(_SPACE + word.replace(" ", _SPACE)) for line in re.split("(\n)", unit) if line
-               for i in self._encode_unit(line)]
-        return np.array(ids, dtype="<i4").tobytes()
+        text = _SPACE + word
+        if self.known.issuperset(word) and _SPACE not in word:
+            ids = self._backtrack(text)
+        else:
+            ids = [i for unit in _UNITS.findall(text.replace(" ", _SPACE)) for i in self._encode_unit(unit)]
+        return array("i", ids).tobytes()
 
     def encode(self, text: str | None) -> bytes:
         """Ids of a text as little-endian 32-bit integers; null and empty texts have none."""
