@@ -32,7 +32,11 @@ CLASS = "_class"
 
 @dataclass(frozen=True)
 class BoostingConfig:
-    """Boosted-tree settings: 100 trees, depth 6, rate 0.1, 0.8 row and feature sampling."""
+    """Boosted-tree settings: 100 trees, depth 6, rate 0.1, 0.8 row and feature sampling.
+
+    ``partitions`` is the number of partitions that training rows are laid out in. Rows are
+    sampled by partition and position, so the model depends on it, but not on the session.
+    """
 
     trees: int = 100
     depth: int = 6
@@ -41,10 +45,11 @@ class BoostingConfig:
     feature_sampling: float = 0.8
     seed: int = 42
     median_method: str = "exact"
+    partitions: int = 8
 
     def key(self) -> str:
         return (f"t{self.trees}-d{self.depth}-r{self.rate}-s{self.row_sampling}-"
-                f"f{self.feature_sampling}-seed{self.seed}-{self.median_method}")
+                f"f{self.feature_sampling}-seed{self.seed}-{self.median_method}-p{self.partitions}")
 
 
 def preprocessing_stages(config: BoostingConfig, missing: str = "error"):
@@ -70,6 +75,11 @@ def fraud_pipeline(config: BoostingConfig = BoostingConfig()) -> Pipeline:
     return Pipeline(stages=[*preprocessing_stages(config), boosted_trees(config)])
 
 
+def fixed_layout(samples: DataFrame, config: BoostingConfig) -> DataFrame:
+    """The rows in partitions and an order that follow from their ``sample_id`` alone."""
+    return samples.repartition(config.partitions, "sample_id").sortWithinPartitions("sample_id")
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Checkpoint to the shared folder (cutting lineage) and keep in memory for iterative fits.
 
@@ -88,6 +98,7 @@ def fit_fraud_pipeline(train: DataFrame, config: BoostingConfig = BoostingConfig
     neither recomputed nor shipped with every task, and a lost executor re-reads them)
     and kept in memory, spilling to disk.
     """
+    train = fixed_layout(train, config)
     prep = Pipeline(stages=preprocessing_stages(config)).fit(train)
     vectors = materialize(prep.transform(train).select(VECTOR, schema.LABEL))
     try:

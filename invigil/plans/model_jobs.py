@@ -65,7 +65,7 @@ def train_fraud_model(spark: SparkSession, data_dir: str, config: mdl.BoostingCo
     finally:
         samples.unpersist()
     store.remember(spark, data_dir, config, store.TrainedModel(
-        f"{out}/model", f"{out}/preprocessor", f"{out}/metrics_csv"))
+        f"{out}/model", f"{out}/preprocessor", f"{out}/metrics_csv", model))
     return table
 
 
@@ -78,14 +78,18 @@ def trained(spark: SparkSession, data_dir: str, config: mdl.BoostingConfig = mdl
     return found
 
 
-def fraud_model(spark: SparkSession, data_dir: str, config: mdl.BoostingConfig = mdl.BoostingConfig()
-                ) -> PipelineModel:
+def fraud_model(spark: SparkSession, data_dir: str, config: mdl.BoostingConfig = mdl.BoostingConfig(),
+                model_path: str | None = None) -> PipelineModel:
+    """The saved model at ``model_path``, an error if there is none; without a path, one trained on ``data_dir``."""
+    if model_path is not None:
+        return store.load_model(spark, model_path)
     return store.load_model(spark, trained(spark, data_dir, config).model_path)
 
 
-def batch_score_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def batch_score_features(spark: SparkSession, data_dir: str, output: str | None = None,
+                         model_path: str | None = None) -> DataFrame:
     """Every extracted frame (one per frame_key) with its four prediction columns, also as CSV."""
-    model = fraud_model(spark, data_dir)
+    model = fraud_model(spark, data_dir, model_path=model_path)
     frames = deduplicate_frames(read_table(spark, data_dir, "exam_frames"))
     scored = write_table(spark, mdl.score(model, frames), "scored_frames")
     write_csv(scored, output or fresh_work_path(spark, "scored_frames_csv"))
@@ -93,8 +97,9 @@ def batch_score_features(spark: SparkSession, data_dir: str, output: str | None
 
 
 def model_timeline(spark: SparkSession, data_dir: str, stride: int = 1, cap: int | None = DEFAULT_CAP,
-                   with_key: bool = False, config: mdl.BoostingConfig = mdl.BoostingConfig()) -> DataFrame:
-    model = fraud_model(spark, data_dir, config)
+                   with_key: bool = False, config: mdl.BoostingConfig = mdl.BoostingConfig(),
+                   model_path: str | None = None) -> DataFrame:
+    model = fraud_model(spark, data_dir, config, model_path)
     selected = select_frames(read_table(spark, data_dir, "exam_frames"), stride, cap, keep=schema.FEATURES)
     scored = mdl.fraud_probability(model, selected)
     cols = ["frame_key"] if with_key else []
@@ -102,15 +107,16 @@ def model_timeline(spark: SparkSession, data_dir: str, stride: int = 1, cap: int
 
 
 def exam_score_timeline(spark: SparkSession, data_dir: str, stride: int = 1,
-                        cap: int | None = DEFAULT_CAP) -> DataFrame:
+                        cap: int | None = DEFAULT_CAP, model_path: str | None = None) -> DataFrame:
     """Model fraud probability of every selected frame, one timeline row per frame."""
-    return model_timeline(spark, data_dir, stride, cap)
+    return model_timeline(spark, data_dir, stride, cap, model_path=model_path)
 
 
 def exam_risk_report(spark: SparkSession, data_dir: str, stride: int = 1, cap: int | None = DEFAULT_CAP,
-                     output: str | None = None, config: mdl.BoostingConfig = mdl.BoostingConfig()) -> DataFrame:
+                     output: str | None = None, config: mdl.BoostingConfig = mdl.BoostingConfig(),
+                     model_path: str | None = None) -> DataFrame:
     """Per-exam risk report from model scores, written as a table."""
-    report = exam_report(model_timeline(spark, data_dir, stride, cap, config=config))
+    report = exam_report(model_timeline(spark, data_dir, stride, cap, config=config, model_path=model_path))
     return write_table(spark, report, "exam_risk_report", output)
 
 
@@ -140,7 +146,7 @@ def model_comparison(spark: SparkSession, data_dir: str, config: mdl.BoostingCon
     samples = split_samples(spark, data_dir, config.seed)
     rows = []
     try:
-        train = samples.where(F.col("split") == "train")
+        train = mdl.fixed_layout(samples.where(F.col("split") == "train"), config)
         test = samples.where(F.col("split") == "test")
         prep = Pipeline(stages=mdl.preprocessing_stages(config)).fit(train)
         train_v = mdl.materialize(prep.transform(train).select(mdl.VECTOR, schema.LABEL))
@@ -165,7 +171,7 @@ def model_comparison(spark: SparkSession, data_dir: str, config: mdl.BoostingCon
 def saved_model_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score frames with the in-memory pipeline and with the same pipeline reloaded in a new session."""
     info = trained(spark, data_dir)
-    in_memory = store.load_model(spark, info.model_path)
+    in_memory = info.fitted
     fresh = spark.newSession()
     reloaded = store.load_model(fresh, info.model_path)
     frames = deduplicate_frames(read_table(fresh, data_dir, "exam_frames")).select("frame_key", *schema.FEATURES)

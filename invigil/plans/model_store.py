@@ -16,6 +16,7 @@ class TrainedModel:
     model_path: str
     preprocessor_path: str
     metrics_csv: str
+    fitted: PipelineModel  # as trained, never saved and loaded
 
 
 _TRAINED: dict[tuple[str, str, str], TrainedModel] = {}

@@ -47,19 +47,8 @@ def parse_text(c: Column, tokens: list[str] = schema.NULL_TOKENS) -> Column:
     return F.when(is_null_token(c, tokens), F.lit(None).cast("string")).otherwise(c)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores before heavy per-row parsing when the scan yields fewer splits.
-
-    A large export arrives in many splits and is left alone; a small file stored as one
-    row group would otherwise be parsed by a single task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def typed_samples(raw: DataFrame, tokens: list[str] = schema.NULL_TOKENS) -> DataFrame:
     """Type every feature and the label; one row per input row (repeats kept)."""
-    raw = spread(raw)
     cols = [F.col("sample_id").cast("bigint").alias("sample_id")]
     for name, kind in schema.FEATURE_TYPES:
         parser = {"int": parse_int, "double": parse_double, "string": parse_text}[kind]

@@ -54,3 +54,31 @@ def test_timeline_rows_are_the_selected_frames(spark, small_dir):
     report = {r["exam_id"]: r for r in jobs.exam_risk_report(spark, small_dir, config=SMALL).collect()}
     counts = {r["exam_id"]: r["count"] for r in selected.groupBy("exam_id").count().collect()}
     assert {k: v["total_frames"] for k, v in report.items()} == counts
+
+
+def test_model_depends_on_data_and_seed_only(spark, mid_dir):
+    """Fits under different shuffle settings give the same metrics and scores."""
+    before, found = spark.conf.get("spark.sql.shuffle.partitions"), []
+    try:
+        for partitions in ("4", "8"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            samples = jobs.split_samples(spark, mid_dir, SMALL.seed)
+            model = mdl.fit_fraud_pipeline(samples.where("split = 'train'"), SMALL)
+            found.append({r["sample_id"]: r["fraud_probability"] for r in mdl.fraud_probability(model, samples).collect()})
+            samples.unpersist()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found[0].keys() == found[1].keys()
+    assert max(abs(p - found[1][k]) for k, p in found[0].items()) < 1e-9
+
+
+def test_scoring_takes_a_saved_model(spark, small_dir, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        jobs.batch_score_features(spark, small_dir, model_path=str(tmp_path / "missing"))
+    jobs.train_fraud_model(spark, small_dir, mdl.BoostingConfig(trees=2), output_dir=str(tmp_path / "out"))
+    from invigil.plans.request_jobs import score_feature_requests
+    results = score_feature_requests(spark, small_dir, model_path=str(tmp_path / "out" / "model"))
+    assert results.count() > 0
+    assert results.where(~F.col("result_json").contains('"index":')).count() == 0
+    scored = jobs.batch_score_features(spark, small_dir, model_path=str(tmp_path / "out" / "model"))
+    assert set(schema.PREDICTION_COLUMNS) <= set(scored.columns) and scored.count() > 0
