@@ -65,13 +65,19 @@ def iris_gaze_cols(fit4: Column) -> dict[str, Column]:
     }
 
 
+def truncated(c: Column) -> Column:
+    """Whole part of a double, as a double.
+
+    A gaze ray nearly parallel to the image meets it far outside the range of integers.
+    """
+    return c - c % F.lit(1.0)
+
+
 def ray_gaze_cols(fit1: Column) -> dict[str, Column]:
     """The projected gaze ray itself as gaze point (truncated), with a stricter on-script rule."""
     rx, ry = pose.project_point(fit1, pose.GAZE_RAY)
     good = dt.has_mesh() & fit1["success"] & rx.isNotNull() & ry.isNotNull()
-    # A ray nearly parallel to the image meets it far outside the range of integers.
-    gx = rx - rx % F.lit(1.0)
-    gy = ry - ry % F.lit(1.0)
+    gx, gy = truncated(rx), truncated(ry)
     dx = gx - dt.W() / F.lit(2.0)
     dy = gy - dt.H() / F.lit(2.0)
     direction = (F.when((F.abs(dx) < 40) & (F.abs(dy) < 40), F.lit("center"))

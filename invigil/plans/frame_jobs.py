@@ -143,10 +143,9 @@ WHERE r.risk_level IN ('HIGH', 'CRITICAL')
 
 def verdict_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classification verdict text of every frame with features, for the stand-in score."""
-    frames = fr.deduplicate_frames(read_table(spark, data_dir, "exam_frames"))
-    frames = frames.where(has_features([c for c in FEATURES if c in frames.columns]))
-    p = standin_score("frame_id")
-    return frames.select("frame_key", p.alias("fraud_probability")).select(
+    frames = read_table(spark, data_dir, "exam_frames").where(has_features(FEATURES))
+    scored = frames.select("frame_key", standin_score("frame_id").alias("fraud_probability"))
+    return fr.deduplicate_frames(scored).select(
         "frame_key", "fraud_probability",
         *prediction_columns(F.col("fraud_probability"))[:2],
         *verdict_columns(F.col("fraud_probability")))
@@ -168,8 +167,8 @@ FROM d
 
 def overlay_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shapes and captions to draw over every frame with features (one row per shape)."""
-    frames = fr.deduplicate_frames(read_table(spark, data_dir, "exam_frames"))
-    frames = frames.where(has_features([c for c in FEATURES if c in frames.columns]))
+    frames = read_table(spark, data_dir, "exam_frames").where(has_features(FEATURES))
+    frames = fr.deduplicate_frames(frames.select("frame_key", "exam_id", "frame_id", *FEATURES))
     heights = read_table(spark, data_dir, "exam_videos").select("exam_id", F.col("height").alias("_h"))
     frames = frames.join(heights, "exam_id", "left")
     return overlay.overlay_shapes(frames, F.coalesce(F.col("_h"), F.lit(480)))

@@ -174,7 +174,7 @@ def saved_model_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
     in_memory = info.fitted
     fresh = spark.newSession()
     reloaded = store.load_model(fresh, info.model_path)
-    frames = deduplicate_frames(read_table(fresh, data_dir, "exam_frames")).select("frame_key", *schema.FEATURES)
+    frames = deduplicate_frames(read_table(fresh, data_dir, "exam_frames").select("frame_key", *schema.FEATURES))
     a = mdl.fraud_probability(in_memory, frames)
     b = mdl.fraud_probability(reloaded, a.withColumnRenamed("fraud_probability", "_p_memory"))
     return b.select("frame_key", F.col("_p_memory").alias("fraud_probability"),

@@ -43,7 +43,7 @@ def fit_category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frames' head pose and gaze direction encoded with the fitted code tables (unseen -> 0)."""
     state = pp.fit_state(_labelled(spark, data_dir), schema.CATEGORICAL, schema.CATEGORICAL)
-    frames = deduplicate_frames(read_table(spark, data_dir, "exam_frames"))
+    frames = deduplicate_frames(read_table(spark, data_dir, "exam_frames").select("frame_key", *schema.CATEGORICAL))
     return frames.select(
         "frame_key",
         pp.encode_expr(F.col("head_pose"), state["categories"]["head_pose"]).cast("int").alias("head_pose_code"),
@@ -90,8 +90,8 @@ def fit_preprocessor(spark: SparkSession, data_dir: str, path: str | None = None
 def transform_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frames (one per frame_key) as the 37 standardised doubles in training order."""
     model = _fitted_model(spark, data_dir)
-    frames = deduplicate_frames(read_table(spark, data_dir, "exam_frames"))
-    return model.transform(frames.select("frame_key", *schema.FEATURES)).select(
+    frames = deduplicate_frames(read_table(spark, data_dir, "exam_frames").select("frame_key", *schema.FEATURES))
+    return model.transform(frames).select(
         "frame_key", *schema.FEATURES)
 
 
