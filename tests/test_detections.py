@@ -106,3 +106,11 @@ def test_hand_and_phone_rules(spark):
     ph = {r["frame_key"]: r for r in dt.project(df, dt.phone_cols()).collect()}
     assert ph[1]["phone_conf"] == 0.4 and ph[1]["phone_loc_x"] == 15.0 and ph[1]["phone_loc_y"] == 20.0
     assert ph[2]["phone_present"] == 0
+
+
+def test_gaze_points_beyond_integers_are_truncated(spark):
+    from pyspark.sql import functions as F
+
+    from invigil.operators.extract import truncated
+    rows = spark.createDataFrame([(-3.7e12 - 0.5,), (2.9,), (-2.9,), (None,)], "x double").select(truncated(F.col("x"))).collect()
+    assert [r[0] for r in rows] == [-3.7e12, 2.0, -2.0, None]
