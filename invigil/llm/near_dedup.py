@@ -9,7 +9,9 @@
    everything that belongs together without ever listing a bucket's pairs.
 4. What is left are buckets whose members lie in several components. There, members outside
    the bucket's largest component are compared with every member of another component, so no
-   link between components is lost. The components of all links are the groups.
+   link between components is lost. This happens inside tasks, on blocks of bounded size: parity
+   sketches give a lower bound of the difference of two sets, and only pairs within reach become
+   rows, which are then confirmed as before. The components of all links are the groups.
 """
 
 from __future__ import annotations
@@ -33,6 +35,8 @@ SHINGLE_WORDS, SIMILAR_PERCENT = 5, 80
 BANDS, BAND_ROWS = 32, 4
 #: Share of equal minima below which a pair isn't similar: over five standard deviations under 0.8.
 LEAST_AGREEMENT = 0.6
+#: Cells of a parity sketch, and members of a bucket that one block holds on average.
+PARITY_CELLS, BLOCK_ROWS = 2048, 1024
 
 _NEXT = np.uint64(0xD6E8FEB86659FD93)
 _RANDOM = np.random.default_rng(5)
@@ -68,18 +72,28 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return np.min([(_FACTORS * part + _SHIFTS).min(axis=1) for part in np.split(shingles, range(2048, len(shingles), 2048))], axis=0)
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """One bit per cell: whether an odd number of the shingles falls into it.
+
+    Two sketches differ in at most as many cells as their sets differ in shingles.
+    """
+    cells = np.bincount((shingles % np.uint64(PARITY_CELLS)).astype(np.int64), minlength=PARITY_CELLS)
+    return np.packbits((cells & 1).astype(bool))
+
+
 def _sketches(size: int):
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         band = np.arange(BANDS, dtype=np.uint64)
         for batch in batches:
             for first, stop, data, ends in text_blocks(batch["text"]):
-                sizes, digests, keys, signs = [], [], [], []
+                sizes, digests, keys, signs, parities = [], [], [], [], []
                 for shingles in shingle_sets(data, ends, size):
                     sizes.append(len(shingles))
                     digests.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest())
                     if not len(shingles):
                         keys.append(None)
                         signs.append(None)
+                        parities.append(None)
                         continue
                     minima = signature(shingles)
                     key = band
@@ -87,9 +101,11 @@ def _sketches(size: int):
                         key = mix(key * _NEXT + column)
                     keys.append(key.view(np.int64))
                     signs.append((minima >> np.uint64(48)).astype(np.uint16).tobytes())
+                    parities.append(parity_sketch(shingles).tobytes())
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"].slice(first, stop - first), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-                     pa.array(keys, pa.list_(pa.int64())), pa.array(signs, pa.binary())], ["doc_id", "n_shingles", "digest", "bands", "signature"])
+                     pa.array(keys, pa.list_(pa.int64())), pa.array(signs, pa.binary()), pa.array(parities, pa.binary())],
+                    ["doc_id", "n_shingles", "digest", "bands", "signature", "parity"])
     return sketch
 
 
@@ -120,6 +136,46 @@ def _similar(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int)
     return pairs.where(100 * common >= percent * (F.col("n_a") + F.col("n_b") - common)).select("a", "b")
 
 
+def _block_pairs(percent: int):
+    def compare(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("n_shingles")
+        node, component, size = (rows[c].to_numpy() for c in ("node", "component", "n_shingles"))
+        parity = np.frombuffer(b"".join(rows["parity"].to_pylist()), np.uint64).reshape(len(rows), -1)
+        others = np.flatnonzero(rows["role"].to_numpy() != "outside")
+        left, right = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        for x in np.flatnonzero(rows["role"].to_numpy() == "outside"):
+            near = others[np.searchsorted(size[others], size[x] * percent / 100 - 1e-6):np.searchsorted(size[others], size[x] * 100 / percent + 1e-6)]
+            near = near[component[near] != component[x]]
+            apart = np.bitwise_count(parity[near] ^ parity[x]).sum(axis=1, dtype=np.int64)
+            near = near[(100 + percent) * apart <= (100 - percent) * (size[near] + size[x])]
+            left.append(np.full(len(near), node[x]))
+            right.append(node[near])
+        return pa.table({"a": np.concatenate(left), "b": np.concatenate(right)})
+    return compare
+
+
+def _within_reach(placed: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of nodes that share a bucket, lie in different components and may be similar.
+
+    ``placed`` has the ``component`` of each bucket's members. A large bucket is cut into blocks
+    by a hash; each block of its members outside the main component meets each block of all.
+    """
+    sizes = placed.groupBy("key", "component").count().groupBy("key").agg(
+        F.max(F.struct("count", "component"))["component"].alias("main"), F.max("count").alias("largest"), F.sum("count").alias("count"))
+    mixed = sizes.where("largest < count").select(
+        "key", "main", F.ceil(F.col("count") / BLOCK_ROWS).alias("blocks"), F.ceil((F.col("count") - F.col("largest")) / BLOCK_ROWS).alias("outer"))
+    members = placed.join(stored(mixed, "mixed-buckets"), "key").join(nodes.select("node", "n_shingles", "parity"), "node")
+    columns = ["key", "node", "component", "n_shingles", "parity"]
+    block = F.xxhash64("node")
+    every = members.select(*columns, F.lit("member").alias("role"), F.pmod(block, "blocks").alias("block"),
+                           F.explode(F.sequence(F.lit(0).cast("long"), F.col("outer") - 1)).alias("against"))
+    outside = members.where("component <> main").select(
+        *columns, F.lit("outside").alias("role"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"),
+        F.pmod(block, "outer").alias("against"))
+    pairs = every.union(outside).groupBy("key", "block", "against").applyInArrow(_block_pairs(percent), "a long, b long")
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """Per document: ``n_shingles``, ``component_id`` (its group's smallest doc_id) and ``kept``.
 
@@ -128,10 +184,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
     Rows that repeat an id count as one document.
     """
     texts = docs.select("doc_id", "text")
-    sketches = stored(texts.mapInArrow(_sketches(shingle_words), "doc_id long, n_shingles long, digest binary, bands array<long>, signature binary"),
+    sketches = stored(texts.mapInArrow(_sketches(shingle_words), "doc_id long, n_shingles long, digest binary, bands array<long>, signature binary, parity binary"),
                       "sketches")
     nodes = stored(sketches.where("n_shingles > 0").groupBy("digest").agg(
-        F.min("doc_id").alias("node"), *[F.first(c).alias(c) for c in ("n_shingles", "bands", "signature")]).where("node IS NOT NULL"), "shingle-sets")
+        F.min("doc_id").alias("node"), *[F.first(c).alias(c) for c in ("n_shingles", "bands", "signature", "parity")]).where("node IS NOT NULL"), "shingle-sets")
 
     keys = nodes.select("node", F.explode("bands").alias("key"))
     shared = keys.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
@@ -144,13 +200,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
     links = stored(_similar(ends[0].union(ends[1]).distinct(), nodes, sets, percent), "links")
     groups = stored(connected_components(links), "groups")
 
-    placed = members.join(groups, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
-    sizes = placed.groupBy("key", "component").count().groupBy("key").agg(
-        F.max(F.struct("count", "component"))["component"].alias("main"), F.count(F.lit(1)).alias("components"))
-    mixed = stored(placed.join(stored(sizes.where("components > 1").select("key", "main"), "mixed-buckets"), "key"), "mixed-members")
-    outside = mixed.where("component <> main").select("key", F.col("node").alias("a"), F.col("component").alias("from"))
-    across = (outside.join(mixed, "key").where((F.col("from") != F.col("component")) & ((F.col("component") == F.col("main")) | (F.col("a") < F.col("node"))))
-              .select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct())
+    across = _within_reach(members.join(groups, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component")), nodes, percent)
     more = stored(_similar(across, nodes, sets, percent), "links")
     if not more.isEmpty():
         groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))

@@ -86,6 +86,21 @@ def test_near_duplicates(docs, texts, size):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found.values())
 
 
+def test_blocks_of_a_shared_bucket_lose_no_similar_pair(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_ROWS", 4)
+    r = np.random.default_rng(3)
+    base = r.integers(0, 1 << 63, 100, dtype=np.uint64)
+    sets = [np.unique(np.concatenate([base[r.random(100) < 0.9], r.integers(0, 1 << 63, 5, dtype=np.uint64)])) for _ in range(40)]
+    nodes = spark.createDataFrame([(i, len(s), bytearray(near_dedup.parity_sketch(s))) for i, s in enumerate(sets)],
+                                  "node long, n_shingles long, parity binary")
+    component = [0 if i < 9 else i for i in range(40)]
+    placed = spark.createDataFrame([(7, i, c) for i, c in enumerate(component)], "key long, node long, component long")
+    found = {tuple(p) for p in near_dedup._within_reach(placed, nodes, 80).collect()}
+    pairs = {(a, b) for b in range(40) for a in range(b) if component[a] != component[b]}
+    similar = {(a, b) for a, b in pairs if len(np.intersect1d(sets[a], sets[b])) >= 0.8 * len(np.union1d(sets[a], sets[b]))}
+    assert similar and similar <= found < pairs
+
+
 def test_near_duplicates_of_nothing(nothing):
     assert near_dedup.drop_near_duplicates(nothing).columns == nothing.columns
 
