@@ -55,7 +55,7 @@ def exam_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # DuckDB statements that state the same results over the tables registered as views
 # under their own names; the tests compare each job with its statement.
-_HAS_FEATURES_SQL = " OR ".join(f"{c} IS NOT NULL" for c in FEATURES)
+HAS_FEATURES_SQL = " OR ".join(f"{c} IS NOT NULL" for c in FEATURES)
 
 STANDIN_SCORE_SQL = (
     "(1 + 24 * coalesce((phone_present = 1)::INT, 0) + 16 * coalesce((no_of_face <> 1)::INT, 0)"
@@ -68,7 +68,7 @@ SELECTED_FRAMES_SQL = f"""
 WITH f AS (
   SELECT DISTINCT exam_id, frame_id, frame_key, position_ms, phone_present, no_of_face,
          head_pose, gaze_direction
-  FROM exam_frames WHERE {_HAS_FEATURES_SQL}),
+  FROM exam_frames WHERE {HAS_FEATURES_SQL}),
 r AS (SELECT *, row_number() OVER (PARTITION BY exam_id ORDER BY frame_id, frame_key) AS rn FROM f)
 SELECT exam_id, frame_id, frame_key, position_ms / 1000.0 AS timestamp FROM r WHERE rn <= 300
 """
@@ -93,7 +93,7 @@ def standin_timeline_sql(cap: int | None = fr.DEFAULT_CAP, with_key: bool = Fals
 WITH f AS (
   SELECT DISTINCT exam_id, frame_id, frame_key, position_ms, phone_present, no_of_face,
          head_pose, gaze_direction
-  FROM exam_frames WHERE {_HAS_FEATURES_SQL}),
+  FROM exam_frames WHERE {HAS_FEATURES_SQL}),
 r AS (SELECT *, row_number() OVER (PARTITION BY exam_id ORDER BY frame_id, frame_key) AS rn FROM f)
 SELECT {key}exam_id, frame_id, position_ms / 1000.0 AS timestamp, {STANDIN_SCORE_SQL} AS fraud_probability
 FROM r {limit}
@@ -153,7 +153,7 @@ def verdict_text(spark: SparkSession, data_dir: str) -> DataFrame:
 VERDICT_TEXT_SQL = f"""
 WITH f AS (
   SELECT DISTINCT ON (frame_key) frame_key, {STANDIN_SCORE_SQL} AS p
-  FROM exam_frames WHERE {_HAS_FEATURES_SQL}),
+  FROM exam_frames WHERE {HAS_FEATURES_SQL}),
 d AS (SELECT frame_key, p, CAST(p AS DECIMAL(18, 6)) AS pd, CAST(1 - p AS DECIMAL(18, 6)) AS qd FROM f)
 SELECT frame_key, p AS fraud_probability, CAST(p > 0.5 AS INT) AS prediction,
        CASE WHEN p > 0.5 THEN 'Fraud' ELSE 'Legitimate' END AS prediction_label,
@@ -202,7 +202,7 @@ def _overlay_sql() -> str:
               text="'Head pose: ' || coalesce(head_pose, 'None')"),
     ]
     return (f"WITH f AS (SELECT e.*, v.height AS vh FROM (SELECT DISTINCT ON (frame_key) * FROM exam_frames "
-            f"WHERE {_HAS_FEATURES_SQL}) e LEFT JOIN exam_videos v ON e.exam_id = v.exam_id)\n"
+            f"WHERE {HAS_FEATURES_SQL}) e LEFT JOIN exam_videos v ON e.exam_id = v.exam_id)\n"
             + "\nUNION ALL\n".join(parts))
 
 
