@@ -27,8 +27,6 @@ from invigil.sources.tables import read_table
 #: Table entries for each document, and the table's largest size (as powers of two), which
 #: bounds what is sent to every worker: 4 bytes an entry and model.
 ENTRIES_PER_DOCUMENT, MIN_BITS, MAX_BITS = 8, 16, 23
-#: Target documents, at most; a hash of the id picks them.
-MAX_TARGET = 20_000
 #: Longest n-gram; each order falls back on the next shorter one.
 ORDER = 4
 #: Weight of the shorter order's estimate, in occurrences of the context.
@@ -124,22 +122,17 @@ def score_domain(text: Column, models: tuple[NgramModel, NgramModel], bits: int,
     return F.arrow_udf(score, "n_bytes long, target_loss double, background_loss double")(text)
 
 
-def good_documents(docs: DataFrame, labels: DataFrame, at_most: int = MAX_TARGET) -> DataFrame:
-    """Texts of documents labelled as good, but for those held out, at most about ``at_most``."""
-    good = (labels.where((F.col("quality") == 1) & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
-            .select("doc_id").distinct())
-    n = good.count()
-    if n > at_most:
-        parts = 1 << 20
-        good = good.where(F.pmod(F.xxhash64("doc_id"), F.lit(parts)) < int(parts * at_most / n))
-    return docs.join(F.broadcast(good), "doc_id").select("text")
+def mark_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs`` with ``good``: whether a document is labelled as good and not held out."""
+    good = labels.where((F.col("quality") == 1) & ~held_out(F.col("doc_id"))).select("doc_id", F.lit(True).alias("good")).distinct()
+    return docs.join(good, "doc_id", "left").withColumn("good", F.coalesce("good", F.lit(False)))
 
 
 def domain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document against the domain of documents labelled as good; lower is closer."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     bits = table_bits(docs.count())
-    models = matched_models(good_documents(docs, read_table(spark, data_dir, "labels")), docs, bits)
+    models = matched_models(mark_good(docs, read_table(spark, data_dir, "labels")).where("good"), docs, bits)
     scored = docs.select("doc_id", score_domain(F.col("text"), models, bits, spark).alias("loss"))
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "loss.*",
                          (F.col("loss.target_loss") - F.col("loss.background_loss")).alias("difference"))

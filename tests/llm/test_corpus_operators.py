@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 import sentencepiece
 import tokenizers
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from invigil.llm import exact_dedup, fingerprints, lm_scoring, near_dedup, packing, piece_encoding, pretokens, token_counts, token_files, toxicity, warc
@@ -202,6 +203,13 @@ def test_toxicity_and_domain_scores_on_held_out_rows(spark, mid_dir):
     assert near[near.quality == 0].difference.median() > near[near.quality == 1].difference.quantile(0.9)
 
 
+def test_every_good_document_that_is_not_held_out_is_a_target(spark):
+    ids = spark.range(60_000).withColumnRenamed("id", "doc_id")
+    found = lm_scoring.mark_good(ids.withColumn("text", F.lit("a")), ids.withColumn("quality", (F.col("doc_id") % 2).cast("int")))
+    assert found.count() == 60_000
+    assert found.where("good").count() == sum(i % 2 and zlib.crc32(str(i).encode()) % 4 != 2 for i in range(60_000)) > 20_000
+
+
 def test_scores_without_labels_or_texts(spark, docs, nothing):
     labels = spark.createDataFrame([(1, None), (None, 1)], "doc_id long, toxic int")
     assert toxicity.drop_toxic(docs, labels).count() == docs.count()
