@@ -2,9 +2,11 @@
 
 import base64
 import hashlib
+import math
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -205,15 +207,46 @@ def test_toxicity_and_domain_scores_on_held_out_rows(spark, mid_dir):
 
 def test_every_good_document_that_is_not_held_out_is_a_target(spark):
     ids = spark.range(60_000).withColumnRenamed("id", "doc_id")
-    found = lm_scoring.mark_good(ids.withColumn("text", F.lit("a")), ids.withColumn("quality", (F.col("doc_id") % 2).cast("int")))
-    assert found.count() == 60_000
-    assert found.where("good").count() == sum(i % 2 and zlib.crc32(str(i).encode()) % 4 != 2 for i in range(60_000)) > 20_000
+    good = lm_scoring.good_documents(ids.withColumn("quality", (F.col("doc_id") % 2).cast("int")))
+    counts = lm_scoring.count_chunks(*lm_scoring.in_chunks(ids.withColumn("text", F.lit("a")), good, 10_000))
+    wanted = sum(i % 2 and zlib.crc32(str(i).encode()) % 4 != 2 for i in range(60_000))
+    assert counts.where("gram = 0").agg(F.sum("n_target"), F.sum("n_corpus")).first() == (wanted, 60_000) and wanted > 20_000
+
+
+def test_domain_scores_count_every_ngram_apart(spark, texts):
+    """Random characters, made up for the test, hold far more different n-grams than ordinary prose."""
+    r = random.Random(5)
+    cases = [*texts, "\0a", *("".join(chr(r.randrange(32, 50_000)) for _ in range(20_000)) for _ in range(6))]
+    data = [bytes(3) + re.sub("[A-Z]", lambda m: m[0].lower(), t or "").encode() for t in cases]
+    models = []
+    for rows in (data[::2], data):
+        models.append(Counter(d[i - n:i] for d in rows for i in range(4, len(d) + 1) for n in range(1, 5)))
+    total, everything = (sum(n for g, n in m.items() if len(g) == 1) for m in models)
+
+    def loss(d, counts, scale):
+        out = 0.0
+        for i in range(4, len(d) + 1):
+            chance = (counts[d[i - 1:i]] * scale + 0.5) / (total + 128)
+            for n in range(2, 5):
+                context = counts[d[i - n:i - 1]] * scale
+                chance = (min(counts[d[i - n:i]] * scale, context) + 4 * chance) / (context + 4)
+            out -= math.log(chance)
+        return out / max(len(d) - 3, 1)
+
+    rows = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
+    for chunk_bytes in (lm_scoring.CHUNK_BYTES, 1000):
+        found = {f.doc_id: f[1:] for f in lm_scoring.score_documents(rows, rows.where("doc_id % 2 = 0").select("doc_id"), chunk_bytes).collect()}
+        assert len(found) == len(cases)
+        for i, d in enumerate(data):
+            assert found[i] == pytest.approx((len(d) - 3, loss(d, models[0], 1.0), loss(d, models[1], total / everything)))
 
 
 def test_scores_without_labels_or_texts(spark, docs, nothing):
     labels = spark.createDataFrame([(1, None), (None, 1)], "doc_id long, toxic int")
     assert toxicity.drop_toxic(docs, labels).count() == docs.count()
     assert toxicity.drop_toxic(nothing, labels).columns == nothing.columns
+    assert lm_scoring.score_documents(nothing, nothing.select("doc_id")).count() == 0
+    assert lm_scoring.score_documents(docs, nothing.select("doc_id")).where("target_loss = background_loss").count() == docs.count()
 
 
 def test_pipeline_stages_keep_the_columns(spark, docs, small_dir):
