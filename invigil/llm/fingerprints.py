@@ -1,8 +1,8 @@
-"""Document fingerprints that tell which paragraphs two versions differ in.
+"""Document fingerprints that tell which passages two versions differ in.
 
-A fingerprint is an invertible Bloom lookup table: the digest of every paragraph is added to
+A fingerprint is an invertible Bloom lookup table: the digest of every passage is added to
 three cells, each of which holds a count and the exclusive-or of its digests. Subtracting two
-documents' tables leaves only the paragraphs they don't share. Cells left with a single digest
+documents' tables leaves only the passages they don't share. Cells left with a single digest
 give it away; removing it from its other cells uncovers the next, until all are recovered. If
 that gets stuck, the table was too small for the difference, and a larger one is tried.
 
@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 
 from invigil.sources.tables import read_table
 
-#: Longest paragraph in characters; longer lines are cut, counted from the line's beginning.
-PARAGRAPH_CHARS = 200
+#: A passage: a few words of a line, up to one that is long or ends in punctuation. As the words
+#: themselves set the cuts, an insertion changes the passages around it and not all that follow.
+#: Eight words or, within a word, fifty characters are cut in any case.
+PASSAGE = r"(?:[^ \t\n]{0,4}[^ \t\n.,;:!?][ \t]++){0,7}[^ \t\n]{1,50}[ \t]*+|[ \t]++"
 #: Cells in each of the three parts of a fingerprint.
 WIDTH = 8
 #: Digests that a small table is meant for when trying again, and the widths tried in turn.
@@ -37,9 +39,9 @@ def _checked(hashed: Column) -> Column:
     return high.bitwiseOR(F.xxhash64(high).bitwiseAND(F.lit(_CHECK)))
 
 
-def paragraph_digests(text: Column) -> Column:
-    """Distinct 64-bit digests of a text's paragraphs; null and empty texts have none."""
-    found = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(f"[^\\n]{{1,{PARAGRAPH_CHARS}}}"), F.lit(0))
+def passage_digests(text: Column) -> Column:
+    """Distinct 64-bit digests of a text's passages; null and empty texts have none."""
+    found = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PASSAGE), F.lit(0))
     return F.array_distinct(F.transform(found, lambda p: _checked(F.xxhash64(p))))
 
 
@@ -103,7 +105,7 @@ def _recover_dealt(left: Column, right: Column, width: int) -> Column:
 
 
 def differing_digests(left: Column, right: Column, left_table: Column, right_table: Column) -> Column:
-    """Digests of the paragraphs that only one of two documents has.
+    """Digests of the passages that only one of two documents has.
 
     ``left`` and ``right`` are their digests, used to build larger tables where the
     fingerprints ``left_table`` and ``right_table`` don't suffice; the last resort compares them.
@@ -113,7 +115,7 @@ def differing_digests(left: Column, right: Column, left_table: Column, right_tab
 
 
 def likeness(left: Column, right: Column, differing: Column) -> Column:
-    """Shared share of two documents' paragraphs, 0 to 1; two documents without any are alike."""
+    """Shared share of two documents' passages, 0 to 1; two documents without any are alike."""
     both = F.size(left) + F.size(right)
     return _bound(F.size(differing), lambda n: F.when(both == 0, 1.0).otherwise((both - n) / (both + n)))
 
@@ -157,12 +159,12 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     The edit replaces the last third of the text by the beginning of the next document, in
     descending order of ids. The next document itself is compared as well.
     """
-    rows = with_next(docs, lambda rows: rows.withColumn("digests", paragraph_digests(F.col("text"))))
+    rows = with_next(docs, lambda rows: rows.withColumn("digests", passage_digests(F.col("text"))))
     size = F.char_length("text")
     third = F.floor(size / 3).cast("int")
     edited = F.concat(F.substring(F.col("text"), F.lit(1), size - third), F.substring(F.col("following.text"), F.lit(1), third))
     rows = rows.select("doc_id", size.cast("long").alias("n_chars"), edited.alias("edited"), "digests", F.col("following.digests").alias("next"))
-    rows = rows.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "digests", "next", paragraph_digests(F.col("edited")).alias("changed"))
+    rows = rows.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "digests", "next", passage_digests(F.col("edited")).alias("changed"))
     rows = rows.select("*", *(cells(F.col(c)).alias(f"{c}_table") for c in ("digests", "next", "changed")))
     near = lambda other: likeness(F.col("digests"), F.col(other), differing_digests(
         F.col("digests"), F.col(other), F.col("digests_table"), F.col(f"{other}_table")))

@@ -147,17 +147,41 @@ def test_token_files_round_trip(spark, docs, texts):
         start += len(ids)
 
 
+def passages(text):
+    found = set()
+    for line in text.split("\n"):
+        words = []
+        for word in re.findall(r"[^ \t]{1,50}[ \t]*|[ \t]+", line):
+            words.append(word)
+            bare = word.rstrip(" \t")
+            if len(bare) > 5 or not bare or bare[-1] in ".,;:!?" or len(words) == 8:
+                found.add("".join(words))
+                words = []
+        found.add("".join(words))
+    return found - {""}
+
+
+def test_short_and_shifted_texts_keep_most_passages(spark):
+    short = "Rivers carry fine sediment down to the shallow coastal waters."
+    line = " ".join(f"{a} {b}{i}" for i, (a, b) in enumerate(zip(prose(20, 300), prose(21, 300))))
+    pairs = [(short, short[:42] + "mountain villages."), (line, "Well then " + line)]
+    digests = [fingerprints.passage_digests(F.col(c)) for c in "ab"]
+    shared = F.size(F.array_intersect(*digests)) / F.size(F.array_union(*digests))
+    kept = [r[0] for r in spark.createDataFrame(pairs, "a string, b string").select(shared).collect()]
+    assert kept[0] == pytest.approx(2 / 7)  # "Rivers" and "carry fine sediment" stay
+    assert kept[1] > 0.9
+
+
 def test_fingerprints_recover_what_differs(docs, texts):
     found = fingerprints.compare_with_edits(docs).collect()
     order = sorted(range(len(texts)), reverse=True)
-    parts = lambda t: set(re.findall(r"[^\n]{1,200}", t))
     like = lambda a, b: len(a & b) / len(a | b) if a | b else 1.0
     for r in found:
         text, after = (texts[order[(order.index(r.doc_id) + k) % len(order)]] or "" for k in (0, 1))
         third = len(text) // 3
         edited = text[:len(text) - third] + after[:third]
         assert (r.n_chars, r.edited_sha256) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
-        assert r.near_edited == pytest.approx(like(parts(text), parts(edited))) and r.near_next == pytest.approx(like(parts(text), parts(after)))
+        assert r.near_edited == pytest.approx(like(passages(text), passages(edited))) and r.near_next == pytest.approx(like(passages(text), passages(after)))
 
 
 def test_archives_round_trip(spark):
