@@ -4,34 +4,30 @@ A fingerprint is an invertible Bloom lookup table: the digest of every passage i
 three cells, each of which holds a count and the exclusive-or of its digests. Subtracting two
 documents' tables leaves only the passages they don't share. Cells left with a single digest
 give it away; removing it from its other cells uncovers the next, until all are recovered. If
-that gets stuck, the table was too small for the difference, and a larger one is tried.
+that gets stuck, larger tables with other places are tried.
 
-Larger tables come as many small ones, with digests dealt over them by a hash, so the work
-grows in proportion to a document's length. Everything is built-in column functions.
+Everything is built-in column functions.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from invigil.sources.tables import read_table
-
-#: A passage: a few words of a line, up to one that is long or ends in punctuation. As the words
-#: themselves set the cuts, an insertion changes the passages around it and not all that follow.
-#: Eight words or, within a word, fifty characters are cut in any case.
-PASSAGE = r"(?:[^ \t\n]{0,4}[^ \t\n.,;:!?][ \t]++){0,7}[^ \t\n]{1,50}[ \t]*+|[ \t]++"
+#: What texts are cut into first: words, or parts of long ones, with the white space after them.
+TOKEN = r"[^ \t\n]{1,12}[ \t\n]*+|[ \t\n]++"
+#: In texts of less than twice as many characters, every token is marked.
+MARK_CHARS = 64
 #: Cells in each of the three parts of a fingerprint.
 WIDTH = 8
-#: Digests that a small table is meant for when trying again, and the widths tried in turn.
-DEALT_DIGESTS, RETRY_WIDTHS = 20, (16, 40)
+#: When a table is too small, cells in each part for each digest of the two texts, tried in turn.
+RETRY_WIDTHS = (0.6, 1, 2, 4, 8, 16, 32)
 #: Rounds of recovery in one table.
-ROUNDS = 6
+ROUNDS = 8
 
 _CHECK = 0xFFFFFF  # low bits of a digest that check the others, so a mixed cell shows as one
-_CELL = "struct<n:int,digest:bigint>"
 
 
 def _checked(hashed: Column) -> Column:
@@ -39,79 +35,87 @@ def _checked(hashed: Column) -> Column:
     return high.bitwiseOR(F.xxhash64(high).bitwiseAND(F.lit(_CHECK)))
 
 
+def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once."""
+    return F.transform(F.array(value), body)[0]
+
+
 def passage_digests(text: Column) -> Column:
-    """Distinct 64-bit digests of a text's passages; null and empty texts have none."""
-    found = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PASSAGE), F.lit(0))
-    return F.array_distinct(F.transform(found, lambda p: _checked(F.xxhash64(p))))
+    """Distinct 64-bit digests of a text's passages; null and empty texts have none.
 
+    A passage ends where a marked token occurs for the first time. Which tokens are marked
+    follows from their hashes, so an edit only changes the passages around it. The share that is
+    marked halves each time that texts get twice as long, so long texts have long passages.
+    """
+    def marked(tokens: Column, mask: Column) -> Column:
+        return F.array_distinct(F.filter(tokens, lambda t: F.xxhash64(t).bitwiseAND(mask) == 0))
 
-def _slot(digest: Column, part: int, width: int) -> Column:
-    return F.shiftrightunsigned(digest, 24 + 13 * part).bitwiseAND(F.lit(0x1FFF)) % width
+    def between(tokens: Column, ends: Column) -> Column:
+        return F.array_distinct(F.transform(ends, lambda end, i: _bound(
+            F.when(i == 0, 0).otherwise(F.get(ends, i - 1)), lambda start: _checked(F.xxhash64(F.slice(tokens, start + 1, end - start))))))
 
+    def cut(tokens: Column) -> Column:
+        share = F.floor(F.log2(F.greatest(F.char_length(text) / MARK_CHARS, F.lit(1)))).cast("int")
+        ends = F.transform(_bound(F.pow(F.lit(2), share).cast("long") - 1, lambda mask: marked(tokens, mask)), lambda t: F.array_position(tokens, t).cast("int"))
+        return _bound(F.array_sort(F.array_union(ends, F.array(F.size(tokens)))), lambda found: between(tokens, found))
 
-def _cell(n: Column, digest: Column) -> Column:
-    return F.struct(n.cast("int").alias("n"), digest.alias("digest"))
+    digests = _bound(F.regexp_extract_all(text, F.lit(TOKEN), F.lit(0)), cut)
+    return F.when(F.char_length(text) > 0, digests).otherwise(F.array().cast("array<bigint>"))
 
 
-def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once."""
-    return F.transform(F.array(value), body)[0]
+def _cell(n: Column, digest: Column) -> Column:
+    return F.struct(n.cast("int").alias("n"), digest.alias("digest"))
 
 
-def cells(digests: Column, width: int = WIDTH) -> Column:
-    """The table of ``digests``: three parts of ``width`` cells."""
-    empty = _cell(F.lit(0), F.lit(0).cast("long"))
+def _placed(cell: Column, width: Column, salt: Column) -> Column:
+    """A cell's content with its place in each part of a table."""
+    places = _bound(F.xxhash64(cell["digest"], salt), lambda h: F.array(*(
+        (F.shiftrightunsigned(h, 21 * p).bitwiseAND(F.lit(0x1FFFFF)) % width).cast("int") for p in range(3))))
+    return F.struct(cell["n"].alias("n"), cell["digest"].alias("digest"), places.alias("places"))
 
-    def part(added: Column, p: int) -> Column:
-        return F.transform(F.sequence(F.lit(0), F.lit(width - 1)), lambda i: F.aggregate(
-            F.filter(added, lambda d: _slot(d, p, width) == i), empty, lambda c, d: _cell(c["n"] + 1, c["digest"].bitwiseXOR(d))))
 
-    return _bound(digests, lambda added: F.concat(*(part(added, p) for p in range(3))))
+def _add(table: Column, items: Column, width: Column, salt: Column, sign: int) -> Column:
+    """``table``, an array of cells for each part, after ``items`` have been added to or taken out of their places."""
+    place = F.transform(items, lambda c: _placed(c, width, salt))
+    return _bound(place, lambda placed: F.transform(table, lambda part, p: F.transform(part, lambda cell, i: F.aggregate(
+        F.filter(placed, lambda c: F.get(c["places"], p) == i), cell,
+        lambda s, c: _cell(s["n"] + sign * c["n"], s["digest"].bitwiseXOR(c["digest"]))))))
 
 
-def _without(table: Column, single: Column, width: int) -> Column:
-    """``table`` after the cells in ``single`` have been taken out of all their places."""
-    def part(p: int) -> Column:
-        return F.transform(F.slice(table, p * width + 1, width), lambda c, i: F.aggregate(
-            F.filter(single, lambda s: _slot(s["digest"], p, width) == i), c,
-            lambda left, s: _cell(left["n"] - s["n"], left["digest"].bitwiseXOR(s["digest"]))))
-    return F.concat(*(part(p) for p in range(3)))
+def cells(digests: Column, width: Column | None = None, salt: Column | None = None) -> Column:
+    """The table of ``digests``: three parts of ``width`` cells."""
+    width, salt = F.lit(WIDTH) if width is None else width, F.lit(0) if salt is None else salt
+    empty = F.array_repeat(F.array_repeat(_cell(F.lit(0), F.lit(0).cast("long")), width), 3)
+    return _add(empty, F.transform(digests, lambda d: _cell(F.lit(1), d)), width, salt, 1)
 
 
-def recover(left: Column, right: Column, width: int = WIDTH) -> Column:
+def recover(left: Column, right: Column, width: Column | None = None, salt: Column | None = None) -> Column:
     """Digests that only one of two tables holds, or null if the tables are too small to tell."""
-    state = F.struct(F.zip_with(left, right, lambda a, b: _cell(a["n"] - b["n"], a["digest"].bitwiseXOR(b["digest"]))).alias("table"),
-                     F.array().cast("array<bigint>").alias("found"))
+    width, salt = F.lit(WIDTH) if width is None else width, F.lit(0) if salt is None else salt
+    subtracted = F.zip_with(left, right, lambda a, b: F.zip_with(a, b, lambda c, d: _cell(c["n"] - d["n"], c["digest"].bitwiseXOR(d["digest"]))))
+    state = F.struct(subtracted.alias("table"), F.array().cast("array<bigint>").alias("found"))
 
     def peel(s: Column, _: Column) -> Column:
-        single = F.array_distinct(F.filter(s["table"], lambda c: (F.abs(c["n"]) == 1) & (_checked(c["digest"]) == c["digest"])))
-        return _bound(single, lambda one: F.struct(_without(s["table"], one, width).alias("table"),
-                                                   F.concat(s["found"], F.transform(one, lambda c: c["digest"])).alias("found")))
+        single = F.array_distinct(F.filter(F.flatten(s["table"]), lambda c: (F.abs(c["n"]) == 1) & (_checked(c["digest"]) == c["digest"])))
+        return _bound(single, lambda one: F.when(F.size(one) == 0, s).otherwise(F.struct(
+            _add(s["table"], one, width, salt, -1).alias("table"), F.concat(s["found"], F.transform(one, lambda c: c["digest"])).alias("found"))))
 
     return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), state, peel,
-                       lambda s: F.when(F.forall(s["table"], lambda c: (c["n"] == 0) & (c["digest"] == 0)), s["found"]))
-
-
-def _recover_dealt(left: Column, right: Column, width: int) -> Column:
-    """As ``recover``, with the digests dealt over as many small tables as they need."""
-    tables = F.greatest(F.ceil((F.size(left) + F.size(right)) / F.lit(DEALT_DIGESTS)).cast("int"), F.lit(1))
-
-    def one(count: Column, t: Column) -> Column:
-        mine = lambda digests: F.filter(digests, lambda d: F.shiftrightunsigned(d, 44) % count == t)
-        return recover(cells(mine(left), width), cells(mine(right), width), width)
-
-    # One null, a table that got stuck, makes the whole null.
-    return _bound(tables, lambda count: F.flatten(F.transform(F.sequence(F.lit(0), count - 1), lambda t: one(count, t))))
+                       lambda s: F.when(F.forall(F.flatten(s["table"]), lambda c: (c["n"] == 0) & (c["digest"] == 0)), s["found"]))
 
 
 def differing_digests(left: Column, right: Column, left_table: Column, right_table: Column) -> Column:
     """Digests of the passages that only one of two documents has.
 
-    ``left`` and ``right`` are their digests, used to build larger tables where the
-    fingerprints ``left_table`` and ``right_table`` don't suffice; the last resort compares them.
+    ``left`` and ``right`` are their digests, from which larger tables are built where the
+    fingerprints ``left_table`` and ``right_table`` don't suffice. The last tables are so large
+    that getting stuck in all of them, which would give null, isn't expected in any corpus.
     """
-    plain = F.concat(F.array_except(left, right), F.array_except(right, left))
-    return F.coalesce(recover(left_table, right_table), *(_recover_dealt(left, right, w) for w in RETRY_WIDTHS), plain)
+    def larger(found: Column, share: Column) -> Column:
+        width = F.ceil((F.size(left) + F.size(right)) * share).cast("int") + 2
+        return F.coalesce(found, _bound(width, lambda w: recover(cells(left, w, w), cells(right, w, w), w, w)))
+
+    return F.aggregate(F.array(*map(F.lit, RETRY_WIDTHS)), recover(left_table, right_table), larger)
 
 
 def likeness(left: Column, right: Column, differing: Column) -> Column:
@@ -122,56 +126,4 @@ def likeness(left: Column, right: Column, differing: Column) -> Column:
 
 def fingerprint_text(table: Column) -> Column:
     """A fingerprint as text: count and digest of each cell in hexadecimal."""
-    return F.array_join(F.transform(table, lambda c: F.concat(F.hex(c["n"]), F.lit("."), F.lower(F.hex(c["digest"])))), ":")
-
-
-def with_next(docs: DataFrame, columns: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Rows (doc_id, text) with ``following``: the row with the next smaller id, the last followed by the first.
-
-    Ids are cut into ranges of equal numbers of rows, so texts move once, and a range's first
-    row goes to the range before it too. ``columns`` adds columns before rows are matched.
-    Null ids come last; rows with equal ids follow each other by text.
-    """
-    spark = docs.sparkSession
-    ranges = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cuts = docs.agg(F.percentile_approx("doc_id", [i / ranges for i in range(1, ranges)], 20 * ranges)).first()[0] or []
-    cuts = F.array(*[F.lit(c).cast("long") for c in sorted(set(cuts))]) if cuts else F.array().cast("array<bigint>")
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.size(F.filter(cuts, lambda c: c <= F.col("doc_id"))).alias("range"))
-    # One row for each range: its first id and the range that goes before it.
-    firsts = rows.groupBy("range").agg(F.max("doc_id").alias("id")).orderBy(F.desc("range")).collect()
-    if not firsts:
-        firsts = [(0, None)]
-    heads = [(r[1], firsts[i - 1][0], r[0]) for i, r in enumerate(firsts)]
-    heads = F.broadcast(spark.createDataFrame(heads, "id long, before int, own int"))
-    rows = rows.join(heads, (F.col("range") == F.col("own")) & F.col("doc_id").eqNullSafe(F.col("id")), "left")
-    own = F.struct("range", F.lit(False).alias("guest"))
-    places = F.when(F.col("own").isNull(), F.array(own)).otherwise(F.array(own, F.struct(F.col("before").alias("range"), F.lit(True).alias("guest"))))
-    rows = rows.select("doc_id", "text", F.inline(places)).repartition("range")
-    order = Window.partitionBy("range").orderBy("guest", F.col("doc_id").desc_nulls_last(), "text")
-    rows = columns(rows)
-    data = [c for c in rows.columns if c not in ("range", "guest")]
-    return rows.select(*data, "guest", F.lead(F.struct(*data)).over(order).alias("following")).where("NOT guest").drop("guest")
-
-
-def compare_with_edits(docs: DataFrame) -> DataFrame:
-    """Fingerprints of each document and of an edit of it, and how alike they find the two.
-
-    The edit replaces the last third of the text by the beginning of the next document, in
-    descending order of ids. The next document itself is compared as well.
-    """
-    rows = with_next(docs, lambda rows: rows.withColumn("digests", passage_digests(F.col("text"))))
-    size = F.char_length("text")
-    third = F.floor(size / 3).cast("int")
-    edited = F.concat(F.substring(F.col("text"), F.lit(1), size - third), F.substring(F.col("following.text"), F.lit(1), third))
-    rows = rows.select("doc_id", size.cast("long").alias("n_chars"), edited.alias("edited"), "digests", F.col("following.digests").alias("next"))
-    rows = rows.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "digests", "next", passage_digests(F.col("edited")).alias("changed"))
-    rows = rows.select("*", *(cells(F.col(c)).alias(f"{c}_table") for c in ("digests", "next", "changed")))
-    near = lambda other: likeness(F.col("digests"), F.col(other), differing_digests(
-        F.col("digests"), F.col(other), F.col("digests_table"), F.col(f"{other}_table")))
-    return rows.select("doc_id", "n_chars", "edited_sha256", fingerprint_text(F.col("digests_table")).alias("fingerprint"),
-                       fingerprint_text(F.col("changed_table")).alias("edited_fingerprint"), near("changed").alias("near_edited"), near("next").alias("near_next"))
-
-
-def edited_document_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare every document with an edit of it and with the next document."""
-    return compare_with_edits(read_table(spark, data_dir, "documents"))
+    return F.array_join(F.transform(F.flatten(table), lambda c: F.concat(F.hex(c["n"]), F.lit("."), F.lower(F.hex(c["digest"])))), ":")

@@ -147,41 +147,32 @@ def test_token_files_round_trip(spark, docs, texts):
         start += len(ids)
 
 
-def passages(text):
-    found = set()
-    for line in text.split("\n"):
-        words = []
-        for word in re.findall(r"[^ \t]{1,50}[ \t]*|[ \t]+", line):
-            words.append(word)
-            bare = word.rstrip(" \t")
-            if len(bare) > 5 or not bare or bare[-1] in ".,;:!?" or len(words) == 8:
-                found.add("".join(words))
-                words = []
-        found.add("".join(words))
-    return found - {""}
-
-
 def test_short_and_shifted_texts_keep_most_passages(spark):
     short = "Rivers carry fine sediment down to the shallow coastal waters."
     line = " ".join(f"{a} {b}{i}" for i, (a, b) in enumerate(zip(prose(20, 300), prose(21, 300))))
-    pairs = [(short, short[:42] + "mountain villages."), (line, "Well then " + line)]
+    pairs = [(short, short[:42] + "mountain villages."), (line, "Well then " + line), ("é中" * 40, "é中" * 30 + "💩")]
     digests = [fingerprints.passage_digests(F.col(c)) for c in "ab"]
     shared = F.size(F.array_intersect(*digests)) / F.size(F.array_union(*digests))
     kept = [r[0] for r in spark.createDataFrame(pairs, "a string, b string").select(shared).collect()]
-    assert kept[0] == pytest.approx(2 / 7)  # "Rivers" and "carry fine sediment" stay
-    assert kept[1] > 0.9
-
-
-def test_fingerprints_recover_what_differs(docs, texts):
-    found = fingerprints.compare_with_edits(docs).collect()
-    order = sorted(range(len(texts)), reverse=True)
-    like = lambda a, b: len(a & b) / len(a | b) if a | b else 1.0
+    assert kept[0] == pytest.approx(7 / 12)  # all words up to "the" stay
+    assert kept[1] > 0.7 and kept[2] > 0
+
+
+def test_fingerprints_recover_what_differs(spark, texts):
+    """Tables too small for the difference are replaced by larger ones until all is recovered."""
+    long = " ".join(prose(30, 4000))
+    pairs = [(a, b) for a in texts for b in (a, texts[0], texts[-1], (a or "")[:-20])] + [(long, long[:i] + "x" + long[i:]) for i in range(0, 9000, 90)]
+    rows = spark.createDataFrame(pairs, "a string, b string").select(*(fingerprints.passage_digests(F.col(c)).alias(c) for c in "ab"))
+    rows = rows.select("*", *(fingerprints.cells(F.col(c)).alias(f"{c}_table") for c in "ab"))
+    differing = fingerprints.differing_digests(*(F.col(c) for c in ("a", "b", "a_table", "b_table")))
+    small = fingerprints.recover(F.col("a_table"), F.col("b_table"))
+    found = rows.select("a", "b", differing.alias("differing"), small.alias("small"),
+                        fingerprints.likeness(F.col("a"), F.col("b"), differing).alias("near")).collect()
+    assert 0 < sum(r.small is None for r in found) < len(found)
     for r in found:
-        text, after = (texts[order[(order.index(r.doc_id) + k) % len(order)]] or "" for k in (0, 1))
-        third = len(text) // 3
-        edited = text[:len(text) - third] + after[:third]
-        assert (r.n_chars, r.edited_sha256) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
-        assert r.near_edited == pytest.approx(like(passages(text), passages(edited))) and r.near_next == pytest.approx(like(passages(text), passages(after)))
+        a, b = set(r.a), set(r.b)
+        assert sorted(r.differing) == sorted(a ^ b) and (r.small is None or sorted(r.small) == sorted(a ^ b))
+        assert r.near == pytest.approx(len(a & b) / len(a | b) if a | b else 1.0)
 
 
 def test_archives_round_trip(spark):
