@@ -7,9 +7,11 @@ numbers per split come back.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from invigil.functions.running import in_value_ranges, range_totals, running_counts
+
 METRIC_ORDER = ["Accuracy", "Precision", "Recall", "F1-Score", "AUC-ROC"]
 
 
@@ -62,34 +64,21 @@ def classification_metrics(df: DataFrame, split: str = "split", label: str = "la
     return metrics_from_counts(confusion_counts(df, split, label, prediction))
 
 
-def exact_auc(df: DataFrame, split: str = "split", label: str = "label", score: str = "score",
-              buckets: int = 4096) -> DataFrame:
+def exact_auc(df: DataFrame, split: str = "split", label: str = "label", score: str = "score") -> DataFrame:
     """Exact ROC AUC per split: the share of (positive, negative) pairs ordered right, ties half.
 
-    Rows are first counted per (split, score), so ties collapse. Each distinct score needs
-    the number of negatives with a lower score: scores are cut into ``buckets`` ranges,
-    per-bucket totals (a splits × buckets table) give each bucket's offset, and a running
-    sum only inside each bucket finishes the count. No single task sees a whole split.
-    Null when a split lacks either class.
+    Rows are first counted per (split, score), so ties collapse. Each distinct score needs the
+    number of negatives with a lower score: a running count over ranges of scores of about equal
+    size, however crowded the scores are. Null when a split lacks either class.
     """
-    s = F.col(score).cast("double")
-    by_score = (df.select(F.col(split).alias("split"), s.alias("s"), F.col(label).alias("y"))
+    by_score = (df.select(F.col(split).alias("split"), F.col(score).cast("double").alias("s"), F.col(label).alias("y"))
                 .where(F.col("s").isNotNull())
                 .groupBy("split", "s")
                 .agg(F.count_if(F.col("y") == 1).alias("pos"), F.count_if(F.col("y") == 0).alias("neg")))
-    lo_hi = by_score.groupBy("split").agg(F.min("s").alias("lo"), F.max("s").alias("hi"))
-    width = F.col("hi") - F.col("lo")
-    bucket = F.when(width == 0, F.lit(0)).otherwise(
-        F.least(F.floor((F.col("s") - F.col("lo")) / width * buckets), F.lit(buckets - 1)))
-    b = by_score.join(F.broadcast(lo_hi), "split").withColumn("b", bucket.cast("int"))
-    totals = b.groupBy("split", "b").agg(F.sum("neg").alias("bneg"))
-    before = Window.partitionBy("split").orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("split", "b", F.coalesce(F.sum("bneg").over(before), F.lit(0)).alias("off"))
-    inside = Window.partitionBy("split", "b").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
-    b = b.join(F.broadcast(offsets), ["split", "b"]).withColumn(
-        "neg_below", F.col("off") + F.coalesce(F.sum("neg").over(inside), F.lit(0)))
-    agg = b.groupBy("split").agg(
-        F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") / 2.0)).alias("good"),
+    placed = in_value_ranges(by_score, "split", "s")
+    counted = running_counts(placed, range_totals(placed, "split", ["neg"]), "split", "s", ["neg"])
+    agg = counted.groupBy("split").agg(
+        F.sum(F.col("pos") * (F.col("neg_upto") - F.col("neg") / 2.0)).alias("good"),
         F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"))
     auc = F.when((F.col("positives") == 0) | (F.col("negatives") == 0), F.lit(None)).otherwise(
         F.col("good") / (F.col("positives").cast("double") * F.col("negatives").cast("double")))

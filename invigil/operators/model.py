@@ -29,13 +29,17 @@ PROBABILITY = "_probability"
 RAW = "_raw_prediction"
 CLASS = "_class"
 
+#: Training rows are laid out in partitions of this size, and in no fewer than the second number.
+ROWS_PER_PARTITION, LEAST_PARTITIONS = 200_000, 8
+
 
 @dataclass(frozen=True)
 class BoostingConfig:
     """Boosted-tree settings: 100 trees, depth 6, rate 0.1, 0.8 row and feature sampling.
 
-    ``partitions`` is the number of partitions that training rows are laid out in. Rows are
-    sampled by partition and position, so the model depends on it, but not on the session.
+    ``partitions`` is the number of partitions that training rows are laid out in; by default
+    it follows from the number of rows. Rows are sampled by partition and position, so the
+    model depends on it, but not on the session.
     """
 
     trees: int = 100
@@ -45,7 +49,7 @@ class BoostingConfig:
     feature_sampling: float = 0.8
     seed: int = 42
     median_method: str = "exact"
-    partitions: int = 8
+    partitions: int | None = None
 
     def key(self) -> str:
         return (f"t{self.trees}-d{self.depth}-r{self.rate}-s{self.row_sampling}-"
@@ -76,8 +80,9 @@ def fraud_pipeline(config: BoostingConfig = BoostingConfig()) -> Pipeline:
 
 
 def fixed_layout(samples: DataFrame, config: BoostingConfig) -> DataFrame:
-    """The rows in partitions and an order that follow from their ``sample_id`` alone."""
-    return samples.repartition(config.partitions, "sample_id").sortWithinPartitions("sample_id")
+    """The rows in partitions and an order that follow from their number and ``sample_id`` alone."""
+    partitions = config.partitions or max(LEAST_PARTITIONS, -(-samples.count() // ROWS_PER_PARTITION))
+    return samples.repartition(partitions, "sample_id").sortWithinPartitions("sample_id")
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -90,6 +95,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def prepare_training(train: DataFrame, config: BoostingConfig) -> tuple[PipelineModel, DataFrame]:
+    """Preprocessing fitted on ``train``, and its rows as materialised vectors in their fixed layout."""
+    train = fixed_layout(train, config)
+    prep = Pipeline(stages=preprocessing_stages(config)).fit(train)
+    return prep, materialize(prep.transform(train).select(VECTOR, schema.LABEL))
+
+
 def fit_fraud_pipeline(train: DataFrame, config: BoostingConfig = BoostingConfig()) -> PipelineModel:
     """Fit preprocessing, then boosted trees on the materialised vectors.
 
@@ -98,9 +110,7 @@ def fit_fraud_pipeline(train: DataFrame, config: BoostingConfig = BoostingConfig
     neither recomputed nor shipped with every task, and a lost executor re-reads them)
     and kept in memory, spilling to disk.
     """
-    train = fixed_layout(train, config)
-    prep = Pipeline(stages=preprocessing_stages(config)).fit(train)
-    vectors = materialize(prep.transform(train).select(VECTOR, schema.LABEL))
+    prep, vectors = prepare_training(train, config)
     try:
         trees = boosted_trees(config).fit(vectors)
     finally:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from invigil import schema
+from invigil.functions.running import in_value_ranges, range_totals, running_counts
 
 UNKNOWN = "Unknown"
 
@@ -71,22 +72,16 @@ def category_vocabulary(df: DataFrame, cols: list[str] | None = None) -> DataFra
 def exact_medians(df: DataFrame, cols: list[str]) -> DataFrame:
     """(column, median) over non-null, non-NaN values; an even count averages the middle pair.
 
-    Values are first counted per (column, value) with a partial aggregate, then a running
-    count in value order finds the two middle ranks. The running count streams through a
-    sorted, spillable window, so no column's values need to fit in memory at once.
+    Values are counted and dealt over ranges. The ranges' totals tell which of them holds a
+    column's middle ranks, and only there are values counted up in order.
     """
     counts = long_form(df, cols).groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
-    w = Window.partitionBy("column").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    total = Window.partitionBy("column")
-    ranked = counts.select(
-        "column", "value",
-        F.sum("n").over(w).alias("cum"),
-        F.sum("n").over(total).alias("total"))
-    lo = F.floor((F.col("total") + 1) / 2)
-    hi = F.floor(F.col("total") / 2) + 1
-    picked = ranked.groupBy("column").agg(
-        F.min(F.when(F.col("cum") >= lo, F.col("value"))).alias("lo_value"),
-        F.min(F.when(F.col("cum") >= hi, F.col("value"))).alias("hi_value"))
+    placed = in_value_ranges(counts, "column", "value")
+    lo, hi = F.floor((F.col("n_all") + 1) / 2), F.floor(F.col("n_all") / 2) + 1
+    middle = range_totals(placed, "column", ["n"]).where((F.col("n_before") < hi) & (F.col("n_before") + F.col("n_own") >= lo))
+    picked = running_counts(placed, middle, "column", "value", ["n"]).groupBy("column").agg(
+        F.min(F.when(F.col("n_upto") >= lo, F.col("value"))).alias("lo_value"),
+        F.min(F.when(F.col("n_upto") >= hi, F.col("value"))).alias("hi_value"))
     found = picked.select("column", ((F.col("lo_value") + F.col("hi_value")) / 2).alias("median"))
     names = df.sparkSession.createDataFrame([(c,) for c in cols], "column string")
     return names.join(found, "column", "left")

@@ -45,6 +45,22 @@ def finish_report(report: DataFrame, bands=RISK_BANDS) -> DataFrame:
         recommendation(level, bands).alias("recommendation"))
 
 
+def with_peak_images(report: DataFrame, frame_images: DataFrame, files: DataFrame) -> DataFrame:
+    """Add ``peak_frame_image_path`` and ``peak_frame_image``, the picture of each exam's peak frame, or null.
+
+    ``frame_images`` (exam_id, frame_id, path) tells which file shows a frame; ``files`` holds
+    (path, content). ``report`` should be a stored table: peaks are then known before any
+    picture is read, paths are looked up without contents, and contents join last, so what
+    moves between tasks are the pictures of peaks and not those of all frames.
+    """
+    shown = frame_images.select("exam_id", F.col("frame_id").alias("peak_frame_id"), F.col("path").alias("peak_frame_image_path"))
+    peaks = report.join(shown, ["exam_id", "peak_frame_id"], "left")
+    wanted = peaks.select(F.col("peak_frame_image_path").alias("path")).where("path IS NOT NULL").distinct()
+    pictures = files.select("path", "content").join(wanted, "path", "left_semi")
+    found = peaks.join(pictures, peaks["peak_frame_image_path"] == pictures["path"], "left")
+    return found.select(*report.columns, "peak_frame_image_path", F.col("content").alias("peak_frame_image"))
+
+
 def review_queue(report: DataFrame, videos: DataFrame,
                  levels: tuple[str, ...] = ("HIGH", "CRITICAL")) -> DataFrame:
     """Exams reviewers must look at, ranked from 1 by peak score (desc), peak time, exam id."""

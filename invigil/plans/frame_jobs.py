@@ -11,7 +11,7 @@ from invigil.operators import frames as fr
 from invigil.operators import overlay
 from invigil.operators.verdict import verdict_columns
 from invigil.schema import FEATURES
-from invigil.operators.reports import exam_report, review_queue
+from invigil.operators.reports import exam_report, review_queue, with_peak_images
 from invigil.operators.standin import standin_timeline
 from invigil.plans.outputs import write_table
 from invigil.sources.tables import read_table
@@ -47,6 +47,11 @@ def standin_exam_report(spark: SparkSession, data_dir: str, stride: int = 1,
     return write_table(spark, report, "standin_exam_report", output)
 
 
+def exam_report_with_images(report: DataFrame, frame_images: DataFrame, files: DataFrame, output: str | None = None) -> DataFrame:
+    """A stored per-exam report with the picture of each peak frame, written as a table."""
+    return write_table(report.sparkSession, with_peak_images(report, frame_images, files), "exam_report_with_images", output)
+
+
 def exam_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """HIGH and CRITICAL exams of the stand-in report, ranked for reviewers."""
     report = exam_report(standin_timeline(read_table(spark, data_dir, "exam_frames")))

@@ -7,9 +7,13 @@ Scoring jobs load the saved model of the training job from the shared work folde
 from __future__ import annotations
 
 import time
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
+from functools import reduce
 
-from pyspark import StorageLevel
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark import StorageLevel, inheritable_thread_target
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +25,10 @@ from invigil.operators.frames import DEFAULT_CAP, deduplicate_frames, select_fra
 from invigil.operators.reports import exam_report
 from invigil.operators.split import stratified_split
 from invigil.plans import model_store as store
-from invigil.plans.outputs import write_csv, write_table
+from invigil.plans.outputs import write_table
 from invigil.session import fresh_work_path
-from invigil.sources.samples import labelled_samples
+from invigil.sources.csv_files import read_csv, write_csv
+from invigil.sources.samples import labelled_samples, typed_records
 from invigil.sources.tables import read_table
 
 SPLIT_NAMES = {"train": "Train", "test": "Test", "validation": "Validation"}
@@ -65,10 +70,60 @@ def train_fraud_model(spark: SparkSession, data_dir: str, config: mdl.BoostingCo
     finally:
         samples.unpersist()
     store.remember(spark, data_dir, config, store.TrainedModel(
-        f"{out}/model", f"{out}/preprocessor", f"{out}/metrics_csv", model))
+        out, f"{out}/model", f"{out}/preprocessor", f"{out}/metrics_csv", model))
     return table
 
 
+#: Tree depth and learning rate of the settings that are tried by default.
+GRID = tuple((depth, rate) for depth in (4, 6) for rate in (0.05, 0.1))
+
+
+def tune_fraud_model(spark: SparkSession, data_dir: str, grid: Sequence[tuple[int, float]] = GRID,
+                     config: mdl.BoostingConfig = mdl.BoostingConfig(), output_dir: str | None = None,
+                     side_by_side: int = 4) -> DataFrame:
+    """Choose the boosted trees' depth and learning rate by AUC on Validation and save that model.
+
+    Preprocessing is fitted once, on Train, and all settings learn from the same stored vectors,
+    several at a time: one fit alone leaves most of a cluster idle between its many short jobs.
+    Returns one row per setting; ``test_auc`` is given for the chosen one only, as Test takes no
+    part in the choice. Ties go to the smaller depth, then the smaller rate. The folder
+    ``output_dir`` then holds ``model`` and ``preprocessor``, as after training.
+    """
+    out = output_dir or fresh_work_path(spark, "tuned_model")
+    settings = [replace(config, depth=depth, rate=rate) for depth, rate in sorted(set(grid))]
+    samples = split_samples(spark, data_dir, config.seed)
+    try:
+        prep, vectors = mdl.prepare_training(samples.where(F.col("split") == "train"), config)
+        judged = {name: mdl.materialize(prep.transform(samples.where(F.col("split") == name)).select(mdl.VECTOR, schema.LABEL))
+                  for name in ("validation", "test")}
+        with ThreadPoolExecutor(side_by_side) as pool:
+            fits = [pool.submit(inheritable_thread_target(spark)(lambda s=s: mdl.boosted_trees(s).fit(vectors))) for s in settings]
+            models = [f.result() for f in fits]
+
+        def measured(name: str, chosen: Sequence[int]) -> dict[int, tuple[float, float]]:
+            scored = [mdl.fraud_probability(PipelineModel(stages=[models[i]]), judged[name]).select(
+                F.lit(i).alias("split"), "label", F.col("fraud_probability").alias("score")) for i in chosen]
+            scored = reduce(DataFrame.union, scored).withColumn("prediction", (F.col("score") > 0.5).cast("int"))
+            scored = write_table(spark, scored, "tuning_scores")
+            rows = ev.classification_metrics(scored).join(ev.exact_auc(scored), "split").collect()
+            return {r["split"]: (r["accuracy"], r["auc"]) for r in rows}
+
+        found = measured("validation", range(len(settings)))
+        # Settings are in ascending order, so the first of the largest values wins ties.
+        best = max(found, key=lambda i: (-1.0 if found[i][1] is None else found[i][1], -i))
+        test_auc = measured("test", [best])[best][1]
+        model = PipelineModel(stages=[*prep.stages, models[best]])
+        model.write().save(f"{out}/model")
+        model.stages[0].write().save(f"{out}/preprocessor")
+        for part in (vectors, *judged.values()):
+            part.unpersist()
+    finally:
+        samples.unpersist()
+    rows = [(s.depth, s.rate, *found[i], i == best, test_auc if i == best else None) for i, s in enumerate(settings)]
+    return spark.createDataFrame(rows, "max_depth int, learning_rate double, validation_accuracy double, validation_auc double, "
+                                       "chosen boolean, test_auc double")
+
+
 def trained(spark: SparkSession, data_dir: str, config: mdl.BoostingConfig = mdl.BoostingConfig()
             ) -> store.TrainedModel:
     found = store.known(spark, data_dir, config)
@@ -96,6 +151,19 @@ def batch_score_features(spark: SparkSession, data_dir: str, output: str | None
     return scored
 
 
+def score_feature_file(spark: SparkSession, path: str, artefacts: str, output: str | None = None) -> DataFrame:
+    """Score a headed CSV file of features with the model and preprocessor saved in folder ``artefacts``.
+
+    Every record is returned, and written to a headed CSV at ``output``, with its columns typed
+    and the four prediction columns added; predictions that the file already holds are replaced.
+    Columns are found by name. A missing artefact or feature column is an error.
+    """
+    model = store.load_artefacts(spark, artefacts)
+    scored = write_table(spark, mdl.score(model, typed_records(read_csv(spark, path))), "scored_records")
+    write_csv(scored, output or fresh_work_path(spark, "scored_records_csv"))
+    return scored
+
+
 def model_timeline(spark: SparkSession, data_dir: str, stride: int = 1, cap: int | None = DEFAULT_CAP,
                    with_key: bool = False, config: mdl.BoostingConfig = mdl.BoostingConfig(),
                    model_path: str | None = None) -> DataFrame:
@@ -146,10 +214,8 @@ def model_comparison(spark: SparkSession, data_dir: str, config: mdl.BoostingCon
     samples = split_samples(spark, data_dir, config.seed)
     rows = []
     try:
-        train = mdl.fixed_layout(samples.where(F.col("split") == "train"), config)
+        prep, train_v = mdl.prepare_training(samples.where(F.col("split") == "train"), config)
         test = samples.where(F.col("split") == "test")
-        prep = Pipeline(stages=mdl.preprocessing_stages(config)).fit(train)
-        train_v = mdl.materialize(prep.transform(train).select(mdl.VECTOR, schema.LABEL))
         test_v = mdl.materialize(prep.transform(test).select(mdl.VECTOR, schema.LABEL))
         candidates = {"boosted_trees": mdl.boosted_trees(config), **mdl.other_classifiers(config.seed)}
         for name, estimator in candidates.items():

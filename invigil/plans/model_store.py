@@ -9,10 +9,12 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from invigil.operators.model import BoostingConfig
+from invigil.operators.preprocess import FeaturePreprocessorModel
 
 
 @dataclass
 class TrainedModel:
+    folder: str
     model_path: str
     preprocessor_path: str
     metrics_csv: str
@@ -38,5 +40,15 @@ def load_model(spark: SparkSession, path: str) -> PipelineModel:
         raise FileNotFoundError(f"no readable saved model at {path}") from exc
 
 
+def load_artefacts(spark: SparkSession, folder: str) -> PipelineModel:
+    """The model saved in ``folder`` by the training job, behind the preprocessor saved next to it."""
+    model = load_model(spark, f"{folder}/model")
+    try:
+        preprocessor = FeaturePreprocessorModel.load(f"{folder}/preprocessor")
+    except Exception as exc:
+        raise FileNotFoundError(f"no readable preprocessor in {folder}") from exc
+    return PipelineModel(stages=[preprocessor, *model.stages[1:]])
+
+
 def read_scored(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)

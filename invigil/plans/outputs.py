@@ -17,9 +17,3 @@ def write_table(spark: SparkSession, df: DataFrame, name: str, path: str | None
     target = path or fresh_work_path(spark, name)
     df.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
-
-
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write a headed CSV; nulls become empty fields. An existing target is an error."""
-    (df.write.mode("errorifexists").option("header", True).option("nullValue", "")
-     .option("emptyValue", "\"\"").csv(path))

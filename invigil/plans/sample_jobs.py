@@ -15,8 +15,8 @@ from invigil.operators import evaluation as ev
 from invigil.operators import preprocess as pp
 from invigil.operators.frames import deduplicate_frames
 from invigil.operators.split import stratified_split as split_op
-from invigil.plans.outputs import write_csv
 from invigil.session import fresh_work_path
+from invigil.sources.csv_files import write_csv
 from invigil.sources.samples import labelled_samples, typed_samples
 from invigil.sources.tables import read_table
 

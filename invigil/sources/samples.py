@@ -47,14 +47,27 @@ def parse_text(c: Column, tokens: list[str] = schema.NULL_TOKENS) -> Column:
     return F.when(is_null_token(c, tokens), F.lit(None).cast("string")).otherwise(c)
 
 
+def _typed_columns(tokens: list[str]) -> dict[str, Column]:
+    cols = {"sample_id": F.col("sample_id").cast("bigint").alias("sample_id")}
+    for name, kind in [*schema.FEATURE_TYPES, (schema.LABEL, "int")]:
+        parser = {"int": parse_int, "double": parse_double, "string": parse_text}[kind]
+        cols[name] = parser(F.col(name), tokens).alias(name)
+    return cols
+
+
 def typed_samples(raw: DataFrame, tokens: list[str] = schema.NULL_TOKENS) -> DataFrame:
     """Type every feature and the label; one row per input row (repeats kept)."""
-    cols = [F.col("sample_id").cast("bigint").alias("sample_id")]
-    for name, kind in schema.FEATURE_TYPES:
-        parser = {"int": parse_int, "double": parse_double, "string": parse_text}[kind]
-        cols.append(parser(F.col(name), tokens).alias(name))
-    cols.append(parse_int(F.col(schema.LABEL), tokens).alias(schema.LABEL))
-    return raw.select(*cols)
+    return raw.select(*_typed_columns(tokens).values())
+
+
+def typed_records(raw: DataFrame, tokens: list[str] = schema.NULL_TOKENS) -> DataFrame:
+    """As ``typed_samples`` for a table where id and label may be missing; further columns stay text, at the end."""
+    absent = [c for c in schema.FEATURES if c not in raw.columns]
+    if absent:
+        raise ValueError(f"missing feature columns: {absent}")
+    known = ["sample_id", *schema.FEATURES, schema.LABEL]
+    typed, further = _typed_columns(tokens), [f"`{c}`" for c in raw.columns if c not in known]
+    return raw.select(*(typed[c] for c in known if c in raw.columns), *further)
 
 
 def labelled_samples(raw: DataFrame, tokens: list[str] = schema.NULL_TOKENS) -> DataFrame:

@@ -7,10 +7,8 @@ checkpoint, so a copy arriving in a later micro-batch or after a restart is stil
 recognised. Late frames are scored like any other: no watermark drops them.
 
 The running report is a streaming aggregation by exam_id (one small state row per exam).
-Each micro-batch's changed exams are upserted into a report table kept as a change log:
-micro-batch N writes (or, on a replay after failure, overwrites) partition batch_id=N,
-and the current report is the newest row per exam. Writes are therefore idempotent and a
-restart from the checkpoint neither loses nor double-counts frames.
+Each micro-batch's changed exams go to a log (``report_log``), and the current report is the
+newest row per exam.
 """
 
 from __future__ import annotations
@@ -25,7 +23,10 @@ from pyspark.sql.streaming import StreamingQuery
 from invigil import schema
 from invigil.functions.columns import has_features, prediction_columns, standin_score
 from invigil.operators.model import fraud_probability
-from invigil.operators.reports import finish_report
+from invigil.streaming.report_log import current_report, upsert_batches
+
+__all__ = ["current_report", "frame_stream", "model_probability", "report_state", "run_report", "run_to_table", "scored_stream",
+           "selected_stream", "standin_probability", "upsert_batches", "use_rocksdb_state", "with_predictions"]
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -92,21 +93,6 @@ def report_state(scored: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("total_frames"))
 
 
-def _report_rows(state: DataFrame) -> DataFrame:
-    return finish_report(state.select(
-        "exam_id", F.col("peak.p").alias("peak_score"), (-F.col("peak.neg_frame")).alias("peak_frame_id"),
-        F.col("peak.ts").alias("peak_frame_timestamp"), F.col("total_frames").cast("bigint").alias("total_frames")))
-
-
-def upsert_batches(report_dir: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch sink: write the micro-batch's changed report rows as partition batch_id=N."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        rows = _report_rows(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(report_dir))
-    return write
-
-
 def run_report(scored: DataFrame, report_dir: str, checkpoint_dir: str, available_now: bool = True
                ) -> StreamingQuery:
     """Keep the per-exam report current: update-mode aggregation upserted per micro-batch."""
@@ -118,15 +104,6 @@ def run_report(scored: DataFrame, report_dir: str, checkpoint_dir: str, availabl
     return writer.start()
 
 
-def current_report(spark: SparkSession, report_dir: str) -> DataFrame:
-    """The newest report row per exam from the upsert log."""
-    log = spark.read.parquet(report_dir)
-    latest = log.groupBy("exam_id").agg(F.max_by(F.struct(*[c for c in log.columns if c != "exam_id"]),
-                                                 F.col("batch_id")).alias("r"))
-    return latest.select("exam_id", "r.peak_score", "r.risk_level", "r.peak_frame_id", "r.peak_frame_timestamp",
-                         "r.total_frames", "r.recommendation")
-
-
 def standin_probability(df: DataFrame) -> DataFrame:
     """Add the stand-in score as fraud_probability."""
     return df.withColumn("fraud_probability", standin_score("frame_id"))

@@ -9,6 +9,8 @@ from invigil import schema
 from invigil.operators import model as mdl
 from invigil.plans import model_jobs as jobs
 from invigil.plans import model_store as store
+from invigil.sources import csv_files
+from invigil.sources.samples import typed_records, typed_samples
 
 SMALL = mdl.BoostingConfig(trees=10)
 
@@ -82,3 +84,45 @@ def test_scoring_takes_a_saved_model(spark, small_dir, tmp_path):
     assert results.where(~F.col("result_json").contains('"index":')).count() == 0
     scored = jobs.batch_score_features(spark, small_dir, model_path=str(tmp_path / "out" / "model"))
     assert set(schema.PREDICTION_COLUMNS) <= set(scored.columns) and scored.count() > 0
+
+
+def test_tuning_chooses_on_validation_and_saves_the_choice(spark, mid_dir, tmp_path):
+    config, out = mdl.BoostingConfig(trees=3), str(tmp_path / "tuned")
+    rows = jobs.tune_fraud_model(spark, mid_dir, [(6, 0.1), (1, 0.1), (6, 0.1)], config, out).collect()
+    assert [(r.max_depth, r.learning_rate) for r in rows] == [(1, 0.1), (6, 0.1)]
+    best = max(rows, key=lambda r: r.validation_auc)
+    assert [r.chosen for r in rows] == [r is best for r in rows] == [r.test_auc is not None for r in rows]
+    metrics = {r["Metric"]: r for r in jobs.train_fraud_model(spark, mid_dir, config).collect()}
+    assert rows[1].validation_accuracy == metrics["Accuracy"]["Validation"]
+    assert rows[1].validation_auc == pytest.approx(metrics["AUC-ROC"]["Validation"], abs=1e-12)
+    assert best is not rows[1] or best.test_auc == pytest.approx(metrics["AUC-ROC"]["Test"], abs=1e-12)
+    assert store.load_artefacts(spark, out).stages[-1].getMaxDepth() == best.max_depth
+
+
+def test_feature_files_are_scored_by_column_name(spark, mid_dir, tmp_path):
+    """The texts are made up for the test: they hold everything that a careless CSV reader loses."""
+    samples = spark.read.parquet(f"{mid_dir}/behaviour_samples.parquet").limit(60)
+    odd = F.element_at(F.array(*map(F.lit, ["a,b", 'say "x"', "two\nlines", " edge ", "\r\n", '"', "None", "left"])), (F.col("sample_id") % 8 + 1).cast("int"))
+    samples = samples.withColumn("head_pose", odd).withColumn("note, with comma", odd)
+    csv_files.write_csv(samples, str(tmp_path / "plain"))
+    csv_files.write_csv(samples.select(*reversed(samples.columns)).drop("label").withColumn("prediction", F.lit("9")), str(tmp_path / "turned"))
+    back = csv_files.read_csv(spark, str(tmp_path / "plain"))
+    assert back.exceptAll(samples.withColumn("sample_id", F.col("sample_id").cast("string"))).count() == 0 and back.count() == 60
+
+    jobs.train_fraud_model(spark, mid_dir, mdl.BoostingConfig(trees=2), output_dir=str(tmp_path / "out"))
+    out = jobs.score_feature_file(spark, str(tmp_path / "plain"), str(tmp_path / "out"), str(tmp_path / "scored"))
+    assert out.columns == ["sample_id", *schema.FEATURES, "label", "note, with comma", *schema.PREDICTION_COLUMNS]
+    scores = lambda df: sorted((r.sample_id, r.fraud_probability, r.prediction) for r in df.collect())
+    found = scores(out)
+    assert len(found) == 60 and found == scores(jobs.score_feature_file(spark, str(tmp_path / "turned"), str(tmp_path / "out")))
+    typed = typed_samples(samples)
+    assert out.select(typed.columns).exceptAll(typed).count() == 0
+    assert scores(mdl.score(store.load_model(spark, str(tmp_path / "out" / "model")), typed)) == found
+    written = csv_files.read_csv(spark, str(tmp_path / "scored"))
+    assert sorted((int(r.sample_id), float(r.fraud_probability), int(r.prediction)) for r in written.collect()) == found
+
+    with pytest.raises(ValueError, match="phone_conf"):
+        typed_records(back.drop("phone_conf"))
+    for missing in ("nothing", "out/model"):
+        with pytest.raises(FileNotFoundError):
+            jobs.score_feature_file(spark, str(tmp_path / "plain"), str(tmp_path / missing))

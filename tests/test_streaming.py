@@ -11,6 +11,7 @@ from invigil import schema
 from invigil.operators.reports import exam_report
 from invigil.operators.standin import standin_timeline
 from invigil.streaming import frames as st
+from invigil.streaming import report_log
 
 
 def _frames(spark):
@@ -66,3 +67,28 @@ def test_stream_equals_batch_after_restart(spark, tmp_path):
     batch_report = sorted(tuple(r) for r in exam_report(standin_timeline(frames, 1, None)).collect())
     assert report == batch_report
     assert os.path.isdir(ckpt)
+
+
+def test_compaction_changes_no_report(spark, tmp_path):
+    """The log is compacted after every arrival, once after being cut off, and twice in a row."""
+    frames = _frames(spark)
+    landing, log, ckpt = (str(tmp_path / n) for n in ("landing", "log", "ckpt"))
+    assert report_log.compact_report(spark, log) == -1
+    folded = []
+    for i, batch in enumerate(_landing_batches(frames)):
+        batch.coalesce(1).write.mode("append").parquet(landing)
+        stream = st.frame_stream(spark, landing, frames.schema, max_files_per_trigger=1)
+        st.run_report(st.scored_stream(stream, st.standin_probability), log, ckpt).awaitTermination()
+        want = sorted(map(tuple, report_log.current_report(spark, log).collect()))
+        if i == 1:  # a compaction that was cut off before its line in the manifest
+            spark.createDataFrame([], report_log.LOG_ROWS).write.parquet(f"{log}/_compaction/snapshot-cut-off")
+        folded.append(report_log.compact_report(spark, log))
+        assert sorted(map(tuple, report_log.current_report(spark, log).collect())) == want
+        assert sorted(map(tuple, report_log.compacted_report(spark, log).collect())) == want
+    assert folded == sorted(set(folded)) and report_log.compact_report(spark, log) == folded[-1]
+    assert want == sorted(map(tuple, exam_report(standin_timeline(frames, 1, None)).collect()))
+    assert report_log.folded_batches(spark, log) == list(range(folded[-1] + 1))
+    # Readers scan no batch that is folded: its files may be damaged or missing.
+    for part in (tmp_path / "log").glob("batch_id=*/*.parquet"):
+        part.write_bytes(b"")
+    assert sorted(map(tuple, report_log.current_report(spark, log).collect())) == want
