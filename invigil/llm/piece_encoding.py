@@ -16,6 +16,7 @@ import re
 from array import array
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from heapq import heappop, heappush
 
 import ahocorasick
 import numpy as np
@@ -73,6 +74,33 @@ class PieceEncoder:
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
         return parts
 
+    def merge_run(self, text: str) -> list[str]:
+        """As ``merge``, for long texts: candidates wait in a heap, by rank, then place."""
+        parts: list[str | None] = list(text)
+        after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
+        heap: list[tuple[float, int, int]] = []
+
+        def offer(at: int) -> None:
+            joined = parts[at] + parts[after[at]]
+            if joined in self.ranks:
+                heappush(heap, (-self.ranks[joined], at, len(joined)))
+
+        for at in range(len(parts) - 1):
+            offer(at)
+        while heap:
+            _, at, size = heappop(heap)
+            follower = after[at]
+            if parts[at] is None or follower == len(parts) or len(parts[at]) + len(parts[follower]) != size:
+                continue  # one of the two has been merged with another neighbour
+            parts[at], parts[follower] = parts[at] + parts[follower], None
+            after[at] = after[follower]
+            if after[at] < len(parts):
+                before[after[at]] = at
+                offer(at)
+            if before[at] >= 0:
+                offer(before[at])
+        return [p for p in parts if p is not None]
+
     def fits(self, left: int, right: int) -> bool:
         """Whether merging the two pieces' joined text gives the same two pieces; left 0: the text's start."""
         known = self._fits.get(left << 32 | right)
@@ -109,7 +137,7 @@ class PieceEncoder:
 
     def _encode_unit(self, unit: str) -> list[int]:
         if unit.count(_SPACE) > 2:  # runs of spaces have equal ranks, where neighbours do not settle the order
-            return self._ids_of(self.merge(unit))
+            return self._ids_of(self.merge_run(unit))
         if self.known.issuperset(unit):
             return self._backtrack(unit)
         return [i for part in self._known_runs(unit) for i in
@@ -183,9 +211,13 @@ def piece_text(ids: Column, path: str) -> Column:
     return F.arrow_udf(decode, "string")(ids)
 
 
-def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document encoded and decoded again: token count and digests of ids and text."""
-    path = vocabulary_path(VOCABULARY)
-    ids = read_table(spark, data_dir, "documents").select("doc_id", piece_ids(F.col("text"), path).alias("ids"))
+def encode_documents(docs: DataFrame, path: str) -> DataFrame:
+    """Each row's text encoded and decoded again: token count and digests of ids and text."""
+    ids = docs.select("doc_id", piece_ids(F.col("text"), path).alias("ids"))
     return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
                       F.sha2(piece_text(F.col("ids"), path), 256).alias("decoded_sha256"))
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document encoded and decoded again."""
+    return encode_documents(read_table(spark, data_dir, "documents"), vocabulary_path(VOCABULARY))

@@ -5,6 +5,7 @@ import hashlib
 import math
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -122,8 +123,9 @@ def odd_texts(pieces, n=3000):
 def test_token_counts_and_ids_equal_the_library():
     path = token_counts.vocabulary_path()
     library, own = tokenizers.Tokenizer.from_file(path), pretokens.encoder(path)
-    for pieces in ([*"aBst'0.,! \n", "ing", "the"], [*"aΣσ<|>\x1c\xa0é中💩 ", "<|endoftext|>", "</w>"]):
-        cases = odd_texts(pieces)
+    for pieces in ([*"aBst'0.,! \n", "ing", "the"], [*"aΣσ<|>\x1c\xa0é中💩 ", "<|endoftext|>", "</w>"],
+                   [*"aİıſK²½ªµ×÷ßŒ\x85\xad0’“”—… \t", "it’s", "don't", "\u0301"]):
+        cases = [*odd_texts(pieces), "中" * 300, "a" * 300 + " " + "“" * 300]
         want = [library.encode(t, add_special_tokens=False).ids for t in cases]
         assert own.count(cases).tolist() == [len(w) for w in want]
         assert own.encode(cases) == [np.array(w, "<i4").tobytes() for w in want]
@@ -136,6 +138,38 @@ def test_pieces_equal_the_library():
         assert np.frombuffer(own.encode(t), "<i4").tolist() == library.encode(t), t
 
 
+def test_long_runs_of_spaces_encode_quickly():
+    path = token_counts.vocabulary_path(piece_encoding.VOCABULARY)
+    library, own = sentencepiece.SentencePieceProcessor(model_file=path), piece_encoding.encoder(path)
+    for text in (" " * 100_000, "a" + " " * 99_999 + "word", "  \n " * 20_000):
+        start = time.process_time()
+        found = own.encode(text)
+        assert time.process_time() - start < 5
+        assert np.frombuffer(found, "<i4").tolist() == library.encode(text)
+
+
+def test_encoded_documents(spark, docs, texts):
+    """Also for repeated rows, null and empty texts."""
+    path = token_counts.vocabulary_path(piece_encoding.VOCABULARY)
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    found = piece_encoding.encode_documents(docs.union(docs), path).collect()
+    assert len(found) == 2 * len(texts)
+    for r in found:
+        ids = library.encode(texts[r.doc_id] or "")
+        assert r[1:] == (len(ids), sha(",".join(map(str, ids))), sha(library.decode(ids) if ids else ""))
+
+
+def test_counted_documents(spark, docs, texts):
+    path = token_counts.vocabulary_path()
+    library = tokenizers.Tokenizer.from_file(path)
+    found = token_counts.count_tokens(docs.union(docs), path, limit=60).collect()
+    assert len(found) == 2 * len(texts) and {r.over_limit for r in found} == {True, False}
+    for r in found:
+        n = len(library.encode(texts[r.doc_id] or "", add_special_tokens=False).ids)
+        assert r[1:] == (len((texts[r.doc_id] or "").encode()), n, n > 60)
+
+
 def test_token_files_round_trip(spark, docs, texts):
     path, folder = token_counts.vocabulary_path(), fresh_work_path(spark, "token-files")
     token_files.write_token_files(docs, folder, path)
