@@ -13,20 +13,27 @@ newest row per exam.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from invigil import schema
 from invigil.functions.columns import has_features, prediction_columns, standin_score
 from invigil.operators.model import fraud_probability
 from invigil.streaming.report_log import current_report, upsert_batches
 
-__all__ = ["current_report", "frame_stream", "model_probability", "report_state", "run_report", "run_to_table", "scored_stream",
-           "selected_stream", "standin_probability", "upsert_batches", "use_rocksdb_state", "with_predictions"]
+__all__ = ["current_report", "frame_stream", "model_probability", "report_state", "run_report", "run_to_table", "new_frames", "scored_stream",
+           "standin_probability", "upsert_batches", "use_rocksdb_state", "with_predictions"]
+
+SCORED = "frame_key bigint, exam_id string, frame_id bigint, timestamp double, fraud_probability double"
+#: Frame numbers whose keys share a row of state.
+STRETCH_FRAMES = 4096
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -47,24 +54,40 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB_PROVIDER)
 
 
-def selected_stream(frames: DataFrame, stride: int = 1) -> DataFrame:
-    """Frames with features, every ``stride``-th id, each frame_key once across the whole stream."""
-    f = frames.where(has_features([c for c in schema.FEATURES if c in frames.columns]))
-    if stride > 1:
-        f = f.where(F.col("frame_id") % F.lit(stride) == 0)
-    return f.dropDuplicates(["frame_key"])
+def new_frames(scored: DataFrame) -> DataFrame:
+    """The rows (frame_key, exam_id, frame_id, timestamp, fraud_probability) whose frame_key has not been seen yet.
+
+    Keys seen are kept in the stream's state: not in a row for each frame, but packed, 8 bytes
+    each, in one row for every stretch of an exam's frame numbers. Copies of a frame have the
+    same number, so they meet there, however late they arrive.
+    """
+    def unseen(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        seen = np.frombuffer(state.get[0], np.int64) if state.exists else np.empty(0, np.int64)
+        for rows in batches:
+            rows = rows[~rows["frame_key"].isin(seen)].drop_duplicates("frame_key")
+            seen = np.concatenate([seen, rows["frame_key"].to_numpy(np.int64)])
+            yield rows.drop(columns="stretch")
+        state.update((seen.tobytes(),))
+
+    stretch = F.floor(F.col("frame_id") / F.lit(STRETCH_FRAMES))
+    return scored.withColumn("stretch", stretch).groupBy("exam_id", "stretch").applyInPandasWithState(
+        unseen, SCORED, "seen binary", "append", GroupStateTimeout.NoTimeout)
 
 
 def scored_stream(frames: DataFrame, probability: Callable[[DataFrame], DataFrame], stride: int = 1
                   ) -> DataFrame:
     """frame_key, exam_id, frame_id, timestamp and fraud_probability for each new frame.
 
-    ``probability`` adds a ``fraud_probability`` column to a frame DataFrame (the stand-in
-    formula or the trained pipeline); it must be a row-wise transformation.
+    Frames with features, every ``stride``-th id, count; each frame_key once across the whole
+    stream. ``probability`` adds a ``fraud_probability`` column to a frame DataFrame (the
+    stand-in formula or the trained pipeline); it must be a row-wise transformation. It comes
+    first, so that only narrow rows pass the state.
     """
-    selected = selected_stream(frames, stride)
+    selected = frames.where(has_features([c for c in schema.FEATURES if c in frames.columns]))
+    if stride > 1:
+        selected = selected.where(F.col("frame_id") % F.lit(stride) == 0)
     scored = probability(selected.withColumn("timestamp", F.col("position_ms") / F.lit(1000.0)))
-    return scored.select("frame_key", "exam_id", "frame_id", "timestamp", "fraud_probability")
+    return new_frames(scored.select("frame_key", "exam_id", "frame_id", "timestamp", "fraud_probability"))
 
 
 def with_predictions(scored: DataFrame) -> DataFrame:

@@ -92,3 +92,17 @@ def test_compaction_changes_no_report(spark, tmp_path):
     for part in (tmp_path / "log").glob("batch_id=*/*.parquet"):
         part.write_bytes(b"")
     assert sorted(map(tuple, report_log.current_report(spark, log).collect())) == want
+
+
+def test_state_is_far_smaller_than_a_row_for_each_frame(spark, tmp_path):
+    """Two thousand frames of two exams, half of them sent again after a restart; keys lie far apart."""
+    landing, out, ckpt = (str(tmp_path / n) for n in ("landing", "out", "ckpt"))
+    frames = spark.range(2000).selectExpr("id * 70001 + 1099511627776 AS frame_key", "concat('E', id % 2) AS exam_id", "id AS frame_id",
+                                          "id * 40.0D AS position_ms", "1 AS phone_present", "1 AS no_of_face", "'left' AS head_pose", "'up' AS gaze_direction")
+    for part in (frames.where("frame_id < 1500"), frames.where("frame_id >= 500")):
+        part.write.mode("append").parquet(landing)
+        query = st.run_to_table(st.scored_stream(st.frame_stream(spark, landing, frames.schema), st.standin_probability), out, ckpt)
+        query.awaitTermination()
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 2
+    found = [r.frame_key for r in spark.read.parquet(out).collect()]
+    assert len(found) == len(set(found)) == 2000
