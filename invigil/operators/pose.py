@@ -57,41 +57,29 @@ def rotation_matrices(rv: np.ndarray) -> np.ndarray:
     return R
 
 
-def rotation_vectors(R: np.ndarray) -> np.ndarray:
-    """Matrices (N, 3, 3) to rotation vectors (N, 3)."""
-    cos = np.clip((np.trace(R, axis1=1, axis2=2) - 1) / 2, -1.0, 1.0)
-    theta = np.arccos(cos)
-    w = np.stack([R[:, 2, 1] - R[:, 1, 2], R[:, 0, 2] - R[:, 2, 0], R[:, 1, 0] - R[:, 0, 1]], 1)
-    s = np.sin(theta)
-    out = np.zeros((R.shape[0], 3))
-    regular = s > 1e-6
-    out[regular] = (w[regular] * (theta[regular] / (2 * s[regular]))[:, None])
-    near_pi = (~regular) & (theta > 1.0)
-    if near_pi.any():
-        B = (R[near_pi] + np.eye(3)) / 2
-        axis = np.sqrt(np.clip(np.diagonal(B, axis1=1, axis2=2), 0, None))
-        signs = np.sign(np.stack([np.ones(B.shape[0]), np.sign(B[:, 0, 1] + 1e-300),
-                                  np.sign(B[:, 0, 2] + 1e-300)], 1))
-        axis = axis * signs
-        axis /= np.linalg.norm(axis, axis=1, keepdims=True)
-        out[near_pi] = axis * theta[near_pi][:, None]
-    return out
-
-
-def _camera(params: np.ndarray, model: np.ndarray):
-    R = rotation_matrices(params[:, :3])
-    cam = np.einsum("nij,kj->nki", R, model) + params[:, None, 3:]
-    return cam
-
-
-def _residuals(params, model, uv, W, H):
-    cam = _camera(params, model)
-    z = cam[..., 2]
+def _project(R, t, model, uv, W, H) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Turned model points, camera points and reprojection errors (all x, then all y) of each row."""
+    turned = np.einsum("nij,kj->nki", R, model)
+    cam = turned + t[:, None, :]
     with np.errstate(divide="ignore", invalid="ignore"):
-        px = W[:, None] * cam[..., 0] / z + W[:, None] / 2
-        py = W[:, None] * cam[..., 1] / z + H[:, None] / 2
-    r = np.concatenate([px - uv[..., 0], py - uv[..., 1]], axis=1)
-    return r, z
+        at = W[:, None, None] * cam[..., :2] / cam[..., 2:] + np.stack([W, H], 1)[:, None, :] / 2
+    return turned, cam, (at - uv).transpose(0, 2, 1).reshape(len(R), -1)
+
+
+def _derivatives(turned, cam, W) -> np.ndarray:
+    """Derivatives of the errors by a small further rotation (3) and translation (3): shape (N, 12, 6).
+
+    Turning by w moves a turned point p by w x p; a move of (a, b, c) shifts the image of
+    (x, y, z) by W (a - c x / z) / z and W (b - c y / z) / z.
+    """
+    p = turned
+    zero = np.zeros_like(p[..., 0])
+    moves = np.stack([np.stack([zero, p[..., 2], -p[..., 1]], -1), np.stack([-p[..., 2], zero, p[..., 0]], -1),
+                      np.stack([p[..., 1], -p[..., 0], zero], -1)], -2)  # (N, points, 3 coordinates, 3 turns)
+    moves = np.concatenate([moves, np.broadcast_to(np.eye(3), moves.shape)], -1)
+    z = cam[..., 2, None, None]
+    shifts = W[:, None, None, None] * (moves[..., :2, :] - moves[..., 2:, :] * cam[..., :2, None] / z) / z
+    return shifts.transpose(0, 2, 1, 3).reshape(len(p), -1, 6)
 
 
 def _weak_perspective_start(uv, W, H, model):
@@ -111,75 +99,61 @@ def _weak_perspective_start(uv, W, H, model):
     R = np.stack([r1, r2, r3], 1)
     tz = W / scale
     t = np.stack([b[:, 0] * tz / W, b[:, 1] * tz / W, tz], 1)
-    return np.concatenate([rotation_vectors(R), t], 1), tz
+    return R, t
 
 
-def _levenberg_marquardt(params, model, uv, W, H, iterations=60):
-    n = params.shape[0]
-    lam = np.full(n, 1e-3)
-    r, z = _residuals(params, model, uv, W, H)
-    cost = np.where(np.all(z > 0, 1) & np.all(np.isfinite(r), 1), np.sum(r * r, 1), np.inf)
+def _levenberg_marquardt(R, t, model, uv, W, H, iterations=60) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Improve the poses until they stand still; rows that do leave the batch, so none waits for the slowest."""
+    def cost_of(cam, r):
+        ok = np.all(cam[..., 2] > 0, 1) & np.all(np.isfinite(r), 1)
+        return np.where(ok, np.sum(r * r, 1, where=ok[:, None]), np.inf)
+
+    R, t, damping = R.copy(), t.copy(), np.full(len(R), 1e-3)
+    turned, cam, r = _project(R, t, model, uv, W, H)
+    cost = cost_of(cam, r)
+    rows = np.arange(len(R))
     for _ in range(iterations):
-        J = np.empty((n, r.shape[1], 6))
-        for j in range(6):
-            step = 1e-6 * np.maximum(1.0, np.abs(params[:, j]))
-            up = params.copy()
-            up[:, j] += step
-            down = params.copy()
-            down[:, j] -= step
-            ru, _ = _residuals(up, model, uv, W, H)
-            rd, _ = _residuals(down, model, uv, W, H)
-            J[:, :, j] = (ru - rd) / (2 * step[:, None])
-        J = np.nan_to_num(J, nan=0.0, posinf=0.0, neginf=0.0)
-        JtJ = np.einsum("nki,nkj->nij", J, J)
-        g = np.einsum("nki,nk->ni", J, np.nan_to_num(r))
-        damp = JtJ + lam[:, None, None] * (np.eye(6) * (np.diagonal(JtJ, axis1=1, axis2=2)[:, None, :] + 1e-9))
-        try:
-            delta = -np.linalg.solve(damp, g[..., None])[..., 0]
-        except np.linalg.LinAlgError:
-            delta = -np.einsum("nij,nj->ni", np.linalg.pinv(damp), g)
-        trial = params + delta
-        r2, z2 = _residuals(trial, model, uv, W, H)
-        ok = np.all(z2 > 0, 1) & np.all(np.isfinite(r2), 1)
-        cost2 = np.where(ok, np.sum(r2 * r2, 1), np.inf)
-        better = cost2 < cost
-        params = np.where(better[:, None], trial, params)
-        r = np.where(better[:, None], r2, r)
-        small = np.abs(cost - cost2) <= 1e-15 * np.maximum(1.0, cost)
-        cost = np.where(better, cost2, cost)
-        lam = np.where(better, lam / 10, lam * 10)
-        lam = np.clip(lam, 1e-12, 1e12)
-        if np.all(small | (cost < 1e-20)):
+        J = np.nan_to_num(_derivatives(turned[rows], cam[rows], W[rows]), posinf=0.0, neginf=0.0)
+        JtJ = J.transpose(0, 2, 1) @ J
+        g = J.transpose(0, 2, 1) @ np.nan_to_num(r[rows], posinf=0.0, neginf=0.0)[..., None]
+        diagonal = np.diagonal(JtJ, axis1=1, axis2=2)
+        damped = JtJ + np.eye(6) * (damping[rows, None] * (diagonal + 1e-9) + 1e-12)[:, None, :]
+        step = -np.linalg.solve(damped, g)[..., 0]
+        R2, t2 = rotation_matrices(step[:, :3]) @ R[rows], t[rows] + step[:, 3:]
+        turned2, cam2, r2 = _project(R2, t2, model, uv[rows], W[rows], H[rows])
+        cost2 = cost_of(cam2, r2)
+        with np.errstate(invalid="ignore"):
+            still = np.abs(cost[rows] - cost2) <= 1e-15 * np.maximum(1.0, cost[rows])
+        better = cost2 < cost[rows]
+        moved = rows[better]
+        R[moved], t[moved], turned[moved], cam[moved], r[moved], cost[moved] = (x[better] for x in (R2, t2, turned2, cam2, r2, cost2))
+        damping[rows] = np.clip(np.where(better, damping[rows] / 10, damping[rows] * 10), 1e-12, 1e12)
+        rows = rows[~(still | (cost[rows] < 1e-20))]
+        if not len(rows):
             break
-    return params, cost
+    return R, t, cost
 
 
 def fit_poses(uv: np.ndarray, W: np.ndarray, H: np.ndarray, model: np.ndarray = MODEL_POINTS):
-    """Best (R, t) per row for image points uv (N, 6, 2); returns success, R (N,3,3), t (N,3)."""
+    """Best (R, t) per row for image points uv (N, 6, 2); returns success, R (N,3,3), t (N,3).
+
+    Rows without points or frame size have no pose and cost no fit.
+    """
     n = uv.shape[0]
     valid = np.all(np.isfinite(uv.reshape(n, -1)), 1) & np.isfinite(W) & np.isfinite(H) & (W > 0)
-    uv0 = np.where(valid[:, None, None], uv, 0.0)
-    W0 = np.where(valid, W, 1.0)
-    H0 = np.where(valid, H, 1.0)
-    start, tz = _weak_perspective_start(uv0, W0, H0, model)
-    starts = [start]
-    for rv in ([0.0, 0.0, 0.0], [np.pi, 0.0, 0.0]):
-        s = start.copy()
-        s[:, :3] = rv
-        s[:, 3:5] = 0.0
-        s[:, 5] = np.where(np.isfinite(tz) & (tz > 0), tz, 1000.0)
-        starts.append(s)
-    best_p = np.zeros((n, 6))
-    best_c = np.full(n, np.inf)
-    for s in starts:
-        s = np.nan_to_num(s, nan=0.0, posinf=1000.0, neginf=-1000.0)
-        p, c = _levenberg_marquardt(s, model, uv0, W0, H0)
-        take = c < best_c
-        best_p[take] = p[take]
-        best_c[take] = c[take]
-    success = valid & np.isfinite(best_c)
-    R = rotation_matrices(best_p[:, :3])
-    return success, R, best_p[:, 3:]
+    best_R, best_t, best_cost = np.broadcast_to(np.eye(3), (n, 3, 3)).copy(), np.zeros((n, 3)), np.full(n, np.inf)
+    rows = np.flatnonzero(valid)
+    if len(rows):
+        uv, W, H = uv[rows], W[rows], H[rows]
+        R, t = _weak_perspective_start(uv, W, H, model)
+        ahead = np.stack([np.zeros(len(rows)), np.zeros(len(rows)), np.where(np.isfinite(t[:, 2]) & (t[:, 2] > 0), t[:, 2], 1000.0)], 1)
+        starts = [(np.nan_to_num(R), np.nan_to_num(t, posinf=1000.0, neginf=-1000.0))]
+        starts += [(np.broadcast_to(np.diag(signs), R.shape), ahead) for signs in ((1.0, 1.0, 1.0), (1.0, -1.0, -1.0))]
+        for start in starts:
+            R, t, cost = _levenberg_marquardt(*start, model, uv, W, H)
+            take = cost < best_cost[rows]
+            best_R[rows[take]], best_t[rows[take]], best_cost[rows[take]] = R[take], t[take], cost[take]
+    return np.isfinite(best_cost), best_R, best_t
 
 
 def _fit_frame(*cols: pd.Series) -> pd.DataFrame:

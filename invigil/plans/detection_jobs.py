@@ -135,7 +135,7 @@ def extract_features_keypoint(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detections_exam_report(spark: SparkSession, data_dir: str, cap: int | None = DEFAULT_CAP,
-                           profile: str = "pnp") -> DataFrame:
+                           profile: str = "pnp", model_path: str | None = None) -> DataFrame:
     """Full video flow: first ``cap`` frames per exam, extract features, score, report per exam.
 
     The cap is applied before extraction, so frames past it are never fitted or scored;
@@ -149,7 +149,7 @@ def detections_exam_report(spark: SparkSession, data_dir: str, cap: int | None =
     det = det.join(videos, "exam_id", "left")
     features = ex.extract_features(det, profile, keep=["exam_id", "frame_id", "_fps"])
     timestamp = (F.col("frame_id") - 1) / F.coalesce(F.col("_fps"), F.lit(25.0))
-    scored = mdl.fraud_probability(fraud_model(spark, data_dir), features.withColumn("timestamp", timestamp))
+    scored = mdl.fraud_probability(fraud_model(spark, data_dir, model_path=model_path), features.withColumn("timestamp", timestamp))
     report = exam_report(scored.select("exam_id", "frame_id", "timestamp", "fraud_probability"))
     return write_table(spark, report, "detections_exam_report")
 
