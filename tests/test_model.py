@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from invigil import schema
 from invigil.operators import model as mdl
+from invigil.plans import detection_jobs
 from invigil.plans import model_jobs as jobs
 from invigil.plans import model_store as store
 from invigil.sources import csv_files
@@ -126,3 +127,43 @@ def test_feature_files_are_scored_by_column_name(spark, mid_dir, tmp_path):
     for missing in ("nothing", "out/model"):
         with pytest.raises(FileNotFoundError):
             jobs.score_feature_file(spark, str(tmp_path / "plain"), str(tmp_path / missing))
+
+
+def test_loss_curve_ends_at_the_loss_of_the_scores(spark, mid_dir):
+    rows = jobs.training_loss_curve(spark, mid_dir, SMALL).collect()
+    assert [r["round"] for r in rows] == list(range(1, SMALL.trees + 1))
+    assert all(a.train_logloss > b.train_logloss for a, b in zip(rows, rows[1:]))
+    samples = jobs.split_samples(spark, mid_dir, SMALL.seed)
+    p = F.col("fraud_probability")
+    loss = -F.avg(F.log(F.when(F.col("label") == 1, p).otherwise(1 - p)))
+    found = {r["split"]: r["loss"] for r in mdl.fraud_probability(jobs.fraud_model(spark, mid_dir, SMALL), samples).groupBy("split").agg(loss.alias("loss")).collect()}
+    samples.unpersist()
+    assert (rows[-1].train_logloss, rows[-1].test_logloss) == pytest.approx((found["train"], found["test"]))
+
+
+def test_comparison_judges_all_models_on_test(spark, small_dir):
+    rows = {r.model: r for r in jobs.model_comparison(spark, small_dir, SMALL).collect()}
+    assert rows.keys() == {"boosted_trees", "random_forest", "linear_svm", "neural_net"}
+    assert all(0 <= v <= 1 for r in rows.values() for v in r[1:5]) and all(r.fit_seconds > 0 for r in rows.values())
+    metrics = {r["Metric"]: r["Test"] for r in jobs.train_fraud_model(spark, small_dir, SMALL).collect()}
+    assert rows["boosted_trees"][1:5] == pytest.approx([metrics[m] for m in ("Accuracy", "Precision", "Recall", "F1-Score")])
+
+
+def test_report_from_detections(spark, small_dir, tmp_path):
+    """The report equals one made by hand from the extracted features and the saved model."""
+    jobs.train_fraud_model(spark, small_dir, mdl.BoostingConfig(trees=2), output_dir=str(tmp_path / "out"))
+    path = str(tmp_path / "out" / "model")
+    found = {r.exam_id: r for r in detection_jobs.detections_exam_report(spark, small_dir, cap=5, model_path=path).collect()}
+    scores = {r.frame_key: r.fraud_probability for r in mdl.fraud_probability(store.load_model(spark, path), detection_jobs.extract_features_pnp(spark, small_dir)).collect()}
+    fps = {r.exam_id: r.fps for r in spark.read.parquet(f"{small_dir}/exam_videos.parquet").collect()}
+    exams = {}
+    for r in spark.read.parquet(f"{small_dir}/frame_detections.parquet").select("exam_id", "frame_id", "frame_key").collect():
+        exams.setdefault(r.exam_id, []).append((r.frame_id, r.frame_key))
+    assert found.keys() == exams.keys()
+    for exam, frames in exams.items():
+        first = sorted(frames)[:5]
+        peak = min(first, key=lambda f: (-scores[f[1]], f[0]))
+        rate = fps.get(exam) if (fps.get(exam) or 0) > 0 else 25.0
+        r = found[exam]
+        assert (r.total_frames, r.peak_frame_id) == (len(first), peak[0])
+        assert (r.peak_score, r.peak_frame_timestamp) == pytest.approx((scores[peak[1]], (peak[0] - 1) / rate))
