@@ -66,7 +66,8 @@ def new_frames(scored: DataFrame) -> DataFrame:
         for rows in batches:
             rows = rows[~rows["frame_key"].isin(seen)].drop_duplicates("frame_key")
             seen = np.concatenate([seen, rows["frame_key"].to_numpy(np.int64)])
-            yield rows.drop(columns="stretch")
+            if len(rows):
+                yield rows.drop(columns="stretch")
         state.update((seen.tobytes(),))
 
     stretch = F.floor(F.col("frame_id") / F.lit(STRETCH_FRAMES))
