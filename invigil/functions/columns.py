@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 from invigil import schema
 
 
+def utc_day(time: Column) -> Column:
+    """Days from 1970-01-01 to a timestamp's date in UTC, whatever the session's time zone."""
+    return F.floor(F.unix_micros(time) / F.lit(86_400_000_000)).cast("int")
+
+
 def trunc_int(c: Column) -> Column:
     """Truncate a double toward zero and return an int (null stays null)."""
     return c.cast("int")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from invigil import schema
+from invigil.functions.columns import utc_day
 from invigil.functions.running import in_value_ranges, range_totals, running_counts
 
 
@@ -46,7 +47,7 @@ def feature_shift(samples: DataFrame, frames: DataFrame) -> DataFrame:
 
 def week_start(time: Column) -> Column:
     """The Monday, in UTC, of a timestamp's week, whatever the session's time zone."""
-    day = F.floor(F.unix_micros(time) / F.lit(86_400_000_000)).cast("int")
+    day = utc_day(time)
     return F.date_add(F.lit("1970-01-01").cast("date"), day - F.pmod(day + 3, F.lit(7)))  # day 0 was a Thursday
 
 

@@ -16,11 +16,11 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from invigil.operators.reports import REPORT_COLUMNS, finish_report
+from invigil.sources.tables import read_if_written
 
 LOG_ROWS = ("exam_id string, peak_score double, risk_level string, peak_frame_id bigint, peak_frame_timestamp double, "
             "total_frames bigint, recommendation string, batch_id bigint")
@@ -39,19 +39,9 @@ def upsert_batches(report_dir: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def _read(spark: SparkSession, schema: str, path: str) -> DataFrame:
-    """The table at ``path``, without rows if nothing has been written there."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as exc:
-        if exc.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-
-
 def _newest_line(spark: SparkSession, report_dir: str) -> Row:
     """The manifest's line in force; before the first compaction, one that folds nothing."""
-    lines = _read(spark, _MANIFEST, f"{report_dir}/{_FOLDER}/manifest")
+    lines = read_if_written(spark, _MANIFEST, f"{report_dir}/{_FOLDER}/manifest")
     return lines.orderBy(F.desc("folded_to"), "snapshot").first() or Row(folded_to=-1, snapshot=None)
 
 
@@ -72,7 +62,7 @@ def compact_report(spark: SparkSession, report_dir: str) -> int:
     Without new batches nothing is written.
     """
     line = _newest_line(spark, report_dir)
-    log = _read(spark, LOG_ROWS, report_dir).where(F.col("batch_id") > line.folded_to)
+    log = read_if_written(spark, LOG_ROWS, report_dir).where(F.col("batch_id") > line.folded_to)
     newest = log.agg(F.max("batch_id")).first()[0]
     if newest is None:
         return line.folded_to
@@ -91,12 +81,12 @@ def compacted_report(spark: SparkSession, report_dir: str) -> DataFrame:
 def current_report(spark: SparkSession, report_dir: str) -> DataFrame:
     """Each exam's newest report: the last snapshot, and the batches since."""
     line = _newest_line(spark, report_dir)
-    log = _read(spark, LOG_ROWS, report_dir).where(F.col("batch_id") > line.folded_to)
+    log = read_if_written(spark, LOG_ROWS, report_dir).where(F.col("batch_id") > line.folded_to)
     return _newest_rows(_snapshot(spark, report_dir, line).union(log)).select(REPORT_COLUMNS)
 
 
 def folded_batches(spark: SparkSession, report_dir: str) -> list[int]:
     """Batches whose partitions no reader needs any more."""
     line = _newest_line(spark, report_dir)
-    log = _read(spark, LOG_ROWS, report_dir).where(F.col("batch_id") <= line.folded_to)
+    log = read_if_written(spark, LOG_ROWS, report_dir).where(F.col("batch_id") <= line.folded_to)
     return sorted(r.batch_id for r in log.select("batch_id").distinct().collect())
