@@ -213,9 +213,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:
-    """``docs`` without the documents that near duplicates with smaller ids replace."""
-    dropped = near_duplicates(docs, shingle_words, percent).where("NOT kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with one row of each group of near duplicates: that with the smallest doc_id.
+
+    Rows are told apart by a stored key and not by their ids, so rows without id and rows that
+    repeat one are judged by their own texts. A row without id stays only if its whole group
+    has none. Rows without words all stay.
+    """
+    keyed = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "keyed-documents")
+    groups = near_duplicates(keyed.select(F.col("row").alias("doc_id"), "doc.text"), shingle_words, percent)
+    members = groups.select(F.col("doc_id").alias("row"), "component_id").join(keyed.select("row", "doc.doc_id"), "row")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "row"))["row"].alias("row"))
+    return keyed.join(first.select("row"), "row", "left_semi").select("doc.*")
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:

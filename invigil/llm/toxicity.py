@@ -192,31 +192,27 @@ def _fit_curve(toxic: np.ndarray, mean: np.ndarray, top: np.ndarray) -> tuple[fl
     return tuple(float(v) for v in w)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``docs`` with column ``toxicity`` from 0 to 1, higher where toxic is likelier.
-
-    All columns stay, whatever their names; an older ``toxicity`` column is replaced. A null or
-    empty text has no evidence and gets the curve's base value.
-    """
-    spread = docs.sparkSession.sparkContext.broadcast(model)
+def toxicity_of(text: Column, spark: SparkSession, model: ToxicityModel) -> Column:
+    """Toxicity of a text from 0 to 1, higher where toxic is likelier; null and empty texts get the curve's base value."""
+    spread = spark.sparkContext.broadcast(model)
 
     def scored(texts: pa.Array) -> pa.Array:
         parts = [spread.value.score(*spread.value.evidence(data, ends)) for _, _, data, ends in text_blocks(texts)]
         return pa.array(np.concatenate(parts) if parts else np.empty(0))
 
-    return docs.withColumn("toxicity", F.arrow_udf(scored, "double")(F.col("text")))
+    return F.arrow_udf(scored, "double")(text)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document; documents held out from training are marked."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     model = fit_toxicity(labelled_documents(docs, read_table(spark, data_dir, "labels")))
-    scored = score_toxicity(docs, model).select("doc_id", F.col("toxicity").alias("score"))
+    scored = docs.select("doc_id", toxicity_of(F.col("text"), spark, model).alias("score"))
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
                          (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, toxic_from: float = TOXIC_FROM) -> DataFrame:
-    """``docs`` without the rows whose toxicity is ``toxic_from`` or more."""
+    """``docs`` without the rows whose toxicity is ``toxic_from`` or more; all columns stay, whatever their names."""
     model = fit_toxicity(labelled_documents(docs, labels))
-    return score_toxicity(docs, model).where(F.col("toxicity") < toxic_from).drop("toxicity")
+    return docs.where(toxicity_of(F.col("text"), docs.sparkSession, model) < toxic_from)

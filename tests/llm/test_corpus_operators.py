@@ -303,3 +303,52 @@ def test_pipeline_stages_keep_the_columns(spark, docs, small_dir):
         assert stage(spark, docs, small_dir).columns == docs.columns
     packed = corpus_pipeline.run(spark, small_dir)
     assert packed.count() and packed.columns[0] == "doc_id"
+
+
+def invented_documents():
+    """Documents made up for this test: (doc_id, text, toxic), and the ids that a clean corpus keeps."""
+    r = random.Random(8)
+    words = ["".join(r.choices("aeioulnrst", k=6)) for _ in range(400)]
+    prose = lambda: r.choices(words, k=60)
+    rows, kept = [], []
+    for i in range(0, 1200, 4):
+        text = prose()
+        if i % 5 == 0:
+            text[r.randrange(60)] = "grobnak"  # stands for an insult
+        else:
+            kept.append(i)
+        rows.append((i, " ".join(text), int(i % 5 == 0)))
+        if i % 3 == 0:
+            rows.append((i + 1, "  ".join(text), int(i % 5 == 0)))
+            rows.append((i + 2, " ".join([*text, "more"]), int(i % 5 == 0)))
+    return rows, kept
+
+
+def test_pipeline_keeps_one_of_each_clean_document(spark, tmp_path):
+    rows, kept = invented_documents()
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int").selectExpr("*", "'en' AS lang", "'web' AS source", "length(text) AS n_chars")
+    for name, docs in (("full", table), ("empty", table.limit(0))):
+        docs.drop("toxic").write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        docs.selectExpr("doc_id", "1 AS quality", "toxic").write.parquet(f"{tmp_path}/{name}/labels.parquet")
+    found = {r.doc_id for r in corpus_pipeline.run(spark, f"{tmp_path}/full").select("doc_id").collect()}
+    assert {i // 4 * 4 for i in found} == set(kept) and len(found) == len(kept)
+    assert not corpus_pipeline.run(spark, f"{tmp_path}/empty").count()
+
+
+def test_near_copies_are_dropped_by_row(spark):
+    base = [f"w{i}" for i in range(50)]
+    near, other, nameless = " ".join([*base, "end"]), " ".join(f"x{i}" for i in range(50)), " ".join(f"y{i}" for i in range(50))
+    rows = [(3, " ".join(base)), (7, near), (7, other), (None, near), (None, nameless), (None, nameless), (9, ""), (None, None), (9, "")]
+    docs = spark.createDataFrame([(*r, i) for i, r in enumerate(rows)], "doc_id long, text string, row long")
+    found = near_dedup.drop_near_duplicates(docs.withColumn("component_id", F.col("row")))
+    assert found.columns == ["doc_id", "text", "row", "component_id"]
+    stays = {r.row for r in found.collect()}
+    assert len(stays & {4, 5}) == 1 and stays - {4, 5} == {0, 2, 6, 7, 8}
+
+
+def test_toxic_rows_go_and_every_column_stays(spark):
+    rows, kept = invented_documents()
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int").withColumn("toxicity", F.lit("mine"))
+    found = toxicity.drop_toxic(docs.drop("toxic"), docs.select("doc_id", "toxic"))
+    assert found.columns == ["doc_id", "text", "toxicity"] and {r.toxicity for r in found.collect()} == {"mine"}
+    assert {r.doc_id // 4 * 4 for r in found.collect()} == set(kept)
