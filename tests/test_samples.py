@@ -5,10 +5,13 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from invigil import schema
 from invigil.operators import evaluation as ev
 from invigil.operators import preprocess as pp
 from invigil.operators.split import stratified_split
 from invigil.plans import sample_jobs as jobs
+from invigil.plans.model_jobs import split_samples
+from invigil.sources.samples import typed_samples
 from tests.oracle import assert_same, duck
 
 
@@ -157,3 +160,20 @@ def test_feature_roles(spark):
     df = spark.createDataFrame([(1, 2.0, "a", "b", 0)], "x int, y double, head_pose string, note string, label int")
     cats, nums = pp.feature_roles(df)
     assert cats == ["head_pose"] and nums == ["x", "y"]
+
+
+def test_each_text_is_parsed_once(spark, capsys):
+    """Also where a whole number is tested for its fraction and range first."""
+    raw = spark.range(1).select(F.col("id").alias("sample_id"), *(F.format_string(" %d.0 ", "id").alias(c) for c in [*schema.FEATURES, schema.LABEL]))
+    typed_samples(raw).select("no_of_face", "face_conf").explain()
+    assert capsys.readouterr().out.count("regexp_extract(") == 2
+
+
+def test_split_reads_samples_that_are_typed_already(spark, small_dir, capsys):
+    samples = split_samples(spark, small_dir, 42)
+    try:
+        samples.explain()
+        plan = capsys.readouterr().out
+        assert "FileScan" in plan and "regexp_extract(" not in plan
+    finally:
+        samples.unpersist()
