@@ -48,10 +48,14 @@ def frame_stream(spark: SparkSession, source_dir: str, frame_schema, max_files_p
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep large de-duplication state in RocksDB unless the session already chose a provider."""
-    key = "spark.sql.streaming.stateStore.providerClass"
-    if not spark.conf.get(key, None):
-        spark.conf.set(key, ROCKSDB_PROVIDER)
+    """Keep large de-duplication state in RocksDB unless the session already chose a provider.
+
+    A micro-batch then stores the state that it changed, not a snapshot of all files, unless the session chose that too.
+    """
+    for key, value in (("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER),
+                       ("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")):
+        if not spark.conf.get(key, None):
+            spark.conf.set(key, value)
 
 
 def new_frames(scored: DataFrame) -> DataFrame:

@@ -106,3 +106,11 @@ def test_state_is_far_smaller_than_a_row_for_each_frame(spark, tmp_path):
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 2
     found = [r.frame_key for r in spark.read.parquet(out).collect()]
     assert len(found) == len(set(found)) == 2000
+
+
+def test_state_is_stored_by_its_changes_unless_the_session_chose(spark):
+    key, fresh, chosen = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", spark.newSession(), spark.newSession()
+    chosen.conf.set(key, "false")
+    for session in (fresh, chosen):
+        st.use_rocksdb_state(session)
+    assert (fresh.conf.get(key), chosen.conf.get(key)) == ("true", "false")
