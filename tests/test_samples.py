@@ -177,3 +177,11 @@ def test_split_reads_samples_that_are_typed_already(spark, small_dir, capsys):
         assert "FileScan" in plan and "regexp_extract(" not in plan
     finally:
         samples.unpersist()
+
+
+def test_wide_rows_are_compiled_unless_the_session_chose(spark, small_dir):
+    key, fresh, chosen = "spark.sql.codegen.hugeMethodLimit", spark.newSession(), spark.newSession()
+    chosen.conf.set(key, "20000")
+    for session in (fresh, chosen):
+        split_samples(session, small_dir, 42).unpersist()
+    assert (fresh.conf.get(key), chosen.conf.get(key)) == ("8000", "20000")
