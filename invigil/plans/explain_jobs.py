@@ -8,7 +8,7 @@ from invigil import schema
 from invigil.operators.explain import explain_flagged, typical_values
 from invigil.operators.frames import select_frames
 from invigil.operators.model import BoostingConfig
-from invigil.plans.model_jobs import fraud_model, split_samples
+from invigil.plans.model_jobs import fraud_model, training_samples
 from invigil.sources.tables import read_table
 
 
@@ -18,7 +18,7 @@ def explain_flagged_frames(spark: SparkSession, data_dir: str, model_path: str |
     Typical values are those of the training samples.
     """
     model = fraud_model(spark, data_dir, config, model_path)
-    samples = split_samples(spark, data_dir, config.seed)
+    samples = training_samples(spark, data_dir, config)
     try:
         typical = typical_values(samples.where("split = 'train'"))
     finally:

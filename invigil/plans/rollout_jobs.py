@@ -12,7 +12,7 @@ from invigil.functions.columns import RISK_BANDS, risk_level
 from invigil.operators.frames import select_frames
 from invigil.operators.model import BoostingConfig, fraud_probability
 from invigil.plans import model_store as store
-from invigil.plans.model_jobs import fraud_model, split_samples, trained
+from invigil.plans.model_jobs import fraud_model, trained, training_samples
 from invigil.plans.outputs import write_table
 from invigil.sources.tables import read_table
 
@@ -55,7 +55,7 @@ def alert_threshold_plan(spark: SparkSession, data_dir: str, model_path: str | N
     """
     model = fraud_model(spark, data_dir, config, model_path)
     passed = passed_percent(F.col("fraud_probability")).alias("passed")
-    samples = split_samples(spark, data_dir, config.seed)
+    samples = training_samples(spark, data_dir, config)
     try:
         validation = fraud_probability(model, samples.where("split = 'validation'")).groupBy(passed).agg(
             F.count_if(F.col("label") == 1).alias("hits"), F.count_if(F.col("label") == 0).alias("misses"))

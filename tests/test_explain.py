@@ -48,3 +48,15 @@ def test_reasons_of_flagged_frames(spark, small_dir, tmp_path):
             assert r[f"{group}_effect"] == pytest.approx(scores[r.frame_key] - changed[r.frame_key], abs=1e-12)
     for r in found:
         assert r.main_reason == max(explain.GROUPS, key=lambda g: r[f"{g}_effect"])
+
+
+def test_samples_of_a_trained_model_are_not_typed_again(spark, small_dir):
+    model_jobs.fraud_model(spark, small_dir, TINY)
+    again = model_jobs.training_samples(spark, small_dir, TINY)
+    typed = model_jobs.split_samples(spark, small_dir, TINY.seed)
+    try:
+        assert not [f for f in again.inputFiles() if "behaviour_samples" in f]
+        assert again.count() == typed.count() and again.exceptAll(typed).isEmpty()
+    finally:
+        again.unpersist()
+        typed.unpersist()
