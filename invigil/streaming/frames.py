@@ -32,7 +32,7 @@ __all__ = ["current_report", "frame_stream", "model_probability", "report_state"
            "standin_probability", "upsert_batches", "use_rocksdb_state", "with_predictions"]
 
 SCORED = "frame_key bigint, exam_id string, frame_id bigint, timestamp double, fraud_probability double"
-#: Frame numbers whose keys share a row of state.
+#: Frame numbers in an exam's first stretch; the keys of a stretch share a row of state.
 STRETCH_FRAMES = 4096
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -63,18 +63,21 @@ def new_frames(scored: DataFrame) -> DataFrame:
 
     Keys seen are kept in the stream's state: not in a row for each frame, but packed, 8 bytes
     each, in one row for every stretch of an exam's frame numbers. Copies of a frame have the
-    same number, so they meet there, however late they arrive.
+    same number, so they meet there, however late they arrive. Each stretch is wider than the one
+    before, by twice the first one's width: a recording with 1,500 times as many numbers has 39
+    stretches, as each costs the same in every micro-batch, however few frames it gets.
     """
     def unseen(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         seen = np.frombuffer(state.get[0], np.int64) if state.exists else np.empty(0, np.int64)
         for rows in batches:
-            rows = rows[~rows["frame_key"].isin(seen)].drop_duplicates("frame_key")
-            seen = np.concatenate([seen, rows["frame_key"].to_numpy(np.int64)])
-            if len(rows):
-                yield rows.drop(columns="stretch")
+            keys, first = np.unique(rows["frame_key"].to_numpy(np.int64), return_index=True)
+            unseen_keys = ~np.isin(keys, seen)
+            seen = np.concatenate([seen, keys[unseen_keys]])
+            if unseen_keys.any():
+                yield rows.iloc[np.sort(first[unseen_keys])].drop(columns="stretch")
         state.update((seen.tobytes(),))
 
-    stretch = F.floor(F.col("frame_id") / F.lit(STRETCH_FRAMES))
+    stretch = F.floor(F.sqrt(F.greatest(F.col("frame_id"), F.lit(0)) / F.lit(STRETCH_FRAMES)))
     return scored.withColumn("stretch", stretch).groupBy("exam_id", "stretch").applyInPandasWithState(
         unseen, SCORED, "seen binary", "append", GroupStateTimeout.NoTimeout)
 

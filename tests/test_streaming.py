@@ -108,6 +108,19 @@ def test_state_is_far_smaller_than_a_row_for_each_frame(spark, tmp_path):
     assert len(found) == len(set(found)) == 2000
 
 
+def test_thinly_spread_frames_share_rows_of_state(spark, tmp_path):
+    """A recording of six million frame numbers of which 150 arrive, most of them more than once."""
+    landing, out, ckpt = (str(tmp_path / n) for n in ("landing", "out", "ckpt"))
+    frames = spark.range(150).selectExpr("id * 70001 + 1099511627776 AS frame_key", "'E' AS exam_id", "id * 40000 AS frame_id",
+                                         "id * 40.0D AS position_ms", "1 AS phone_present", "1 AS no_of_face", "'left' AS head_pose", "'up' AS gaze_direction")
+    for part in (frames.where("frame_id < 4000000"), frames.union(frames.limit(50))):
+        part.write.mode("append").parquet(landing)
+        query = st.run_to_table(st.scored_stream(st.frame_stream(spark, landing, frames.schema), st.standin_probability), out, ckpt)
+        query.awaitTermination()
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] < 40
+    assert sorted(r.frame_key for r in spark.read.parquet(out).collect()) == [i * 70001 + 1099511627776 for i in range(150)]
+
+
 def test_state_is_stored_by_its_changes_unless_the_session_chose(spark):
     key, fresh, chosen = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", spark.newSession(), spark.newSession()
     chosen.conf.set(key, "false")
