@@ -14,6 +14,7 @@ newest row per exam.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
@@ -35,6 +36,9 @@ SCORED = "frame_key bigint, exam_id string, frame_id bigint, timestamp double, f
 #: Frame numbers in an exam's first stretch; the keys of a stretch share a row of state.
 STRETCH_FRAMES = 4096
 
+#: A stream keeps its state in so many partitions for each core, and in no fewer than the second number.
+STATE_PARTITIONS_PER_CORE, LEAST_STATE_PARTITIONS = 3, 32
+
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -58,6 +62,24 @@ def use_rocksdb_state(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
+@contextmanager
+def _state_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Streams that first start in here keep their state in ``partitions`` partitions.
+
+    Every micro-batch opens and commits all of them, however few rows they get. By default there
+    are therefore a few for each core, or as many as the session shuffles into if those are fewer.
+    A stream takes the number along when it starts, and keeps it after restarts.
+    """
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    enough = max(LEAST_STATE_PARTITIONS, STATE_PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism)
+    spark.conf.set(key, str(partitions or min(int(before), enough)))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def new_frames(scored: DataFrame) -> DataFrame:
     """The rows (frame_key, exam_id, frame_id, timestamp, fraud_probability) whose frame_key has not been seen yet.
 
@@ -104,15 +126,19 @@ def with_predictions(scored: DataFrame) -> DataFrame:
 
 
 def run_to_table(stream: DataFrame, output_dir: str, checkpoint_dir: str, available_now: bool = True,
-                 query_name: str | None = None) -> StreamingQuery:
-    """Append the stream to a parquet table; the file sink's log makes the append exactly once."""
+                 query_name: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
+    """Append the stream to a parquet table; the file sink's log makes the append exactly once.
+
+    ``state_partitions`` counts at the first start only; state for billions of frames needs more than the default.
+    """
     writer = (stream.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint_dir).option("path", output_dir))
     if query_name:
         writer = writer.queryName(query_name)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    with _state_partitions(stream.sparkSession, state_partitions):
+        return writer.start()
 
 
 def report_state(scored: DataFrame) -> DataFrame:
@@ -124,15 +150,19 @@ def report_state(scored: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("total_frames"))
 
 
-def run_report(scored: DataFrame, report_dir: str, checkpoint_dir: str, available_now: bool = True
-               ) -> StreamingQuery:
-    """Keep the per-exam report current: update-mode aggregation upserted per micro-batch."""
+def run_report(scored: DataFrame, report_dir: str, checkpoint_dir: str, available_now: bool = True,
+               state_partitions: int | None = None) -> StreamingQuery:
+    """Keep the per-exam report current: update-mode aggregation upserted per micro-batch.
+
+    ``state_partitions`` is that of ``run_to_table``.
+    """
     writer = (report_state(scored).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint_dir)
               .foreachBatch(upsert_batches(report_dir)))
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    with _state_partitions(scored.sparkSession, state_partitions):
+        return writer.start()
 
 
 def standin_probability(df: DataFrame) -> DataFrame:

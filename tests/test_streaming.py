@@ -127,3 +127,25 @@ def test_state_is_stored_by_its_changes_unless_the_session_chose(spark):
     for session in (fresh, chosen):
         st.use_rocksdb_state(session)
     assert (fresh.conf.get(key), chosen.conf.get(key)) == ("true", "false")
+
+
+def test_state_has_few_partitions_unless_the_caller_chose(spark, tmp_path):
+    """However many partitions the session shuffles into; a restart keeps the number, and the session its own."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1000")
+    frames = _frames(session)
+    landing = str(tmp_path / "landing")
+    frames.write.parquet(landing)
+
+    def partitions(run, name, **chosen):
+        stream = st.scored_stream(st.frame_stream(session, landing, frames.schema), st.standin_probability)
+        query = run(stream, str(tmp_path / name), str(tmp_path / f"{name}_ckpt"), **chosen)
+        query.awaitTermination()
+        return {s["numShufflePartitions"] for s in query.lastProgress["stateOperators"]}
+
+    few = max(st.LEAST_STATE_PARTITIONS, st.STATE_PARTITIONS_PER_CORE * session.sparkContext.defaultParallelism)
+    assert partitions(st.run_to_table, "scores") == partitions(st.run_report, "report") == {few}
+    assert partitions(st.run_to_table, "chosen", state_partitions=5) == {5}
+    frames.limit(1).write.mode("append").parquet(landing)
+    assert partitions(st.run_to_table, "chosen") == {5}
+    assert session.conf.get("spark.sql.shuffle.partitions") == "1000"
